@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamfit.session import materialize
+
 
 def confusion_counts(pred: DataFrame, truth: str = "label", prediction: str = "prediction",
                      keys: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +42,7 @@ def classification_report(confusion: DataFrame, keys: Sequence[str] = ()) -> Dat
     gives 0. The summary rows carry the number of rows as their support.
     """
     keys = list(keys)
+    confusion = materialize(confusion)
     truth = confusion.groupBy(*keys, F.col("label").alias("cls")).agg(F.sum("n").alias("support"))
     predicted = confusion.groupBy(*keys, F.col("prediction").alias("cls")).agg(F.sum("n").alias("n_pred"))
     correct = (confusion.where(F.col("label") == F.col("prediction"))

@@ -48,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/streamfit/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a small intermediate result to the checkpoint folder and cut its lineage.
+
+    Used for tables bounded by the model size (per-batch class states, confusion counts) that
+    later steps read several times: they are computed once, and a lost executor re-reads the
+    files instead of recomputing the scan behind them.
+    """
+    return df.checkpoint(eager=True)

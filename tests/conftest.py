@@ -31,6 +31,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]").appName("streamfit-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", os.path.join(work, "shared"))
                .config("spark.sql.session.timeZone", "America/Los_Angeles")
