@@ -1,0 +1,60 @@
+"""Sequential training over micro-batches for learners whose update depends on the previous one.
+
+The SVM, the network and k-means cannot add batch states the way naive Bayes does: batch ``b``
+starts from the parameters left by batch ``b - 1``. The loop therefore walks the batch ids in
+order on the driver, and every step is a distributed Spark job over that batch's rows (a sharded
+pass, a grouped sum, an evaluation). Only parameters and per-batch metrics come back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A loop over more batch ids than this is refused; the ids are read to the driver.
+MAX_BATCHES = 1_000_000
+
+
+def batch_ids(split: DataFrame, batch: str = "batch_id") -> list[int]:
+    """Batch ids present in ``split``, ascending."""
+    rows = split.select(batch).distinct().limit(MAX_BATCHES + 1).collect()
+    if len(rows) > MAX_BATCHES:
+        raise ValueError(f"more than {MAX_BATCHES} batches")
+    return sorted(int(r[batch]) for r in rows)
+
+
+def side_counts(split: DataFrame, batch: str = "batch_id") -> dict[int, tuple[int, int]]:
+    """``{batch: (training rows, hold-out rows)}`` in one aggregation."""
+    rows = split.groupBy(batch).agg(F.count(F.when(~F.col("holdout"), 1)).alias("t"),
+                                    F.count(F.when(F.col("holdout"), 1)).alias("h")).collect()
+    return {int(r[batch]): (int(r["t"]), int(r["h"])) for r in rows}
+
+
+def holdout_score(rows: DataFrame, prediction: Column, label: str = "label") -> tuple[int, int]:
+    """``(n_val, n_correct)`` of ``prediction`` over ``rows``."""
+    r = rows.select((prediction == F.col(label)).alias("ok")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("ok"), 1)).alias("c")).first()
+    return int(r["n"]), int(r["c"])
+
+
+def run(split: DataFrame, train_step: Callable[[int, DataFrame, int], None],
+        evaluate: Callable[[int, DataFrame], tuple[int, int]] | None = None,
+        batch: str = "batch_id") -> list[tuple[int, int, int]]:
+    """Train on each batch's training rows, then evaluate its hold-out rows, in batch order.
+
+    ``train_step(batch_id, training_rows, n_rows)`` updates the learner; ``evaluate(batch_id,
+    holdout_rows)`` returns ``(n_val, n_correct)``. Returns ``(batch_id, n_val, n_correct)``.
+    """
+    counts = side_counts(split, batch)
+    out = []
+    for b in sorted(counts):
+        n_train, n_val = counts[b]
+        rows = split.where(F.col(batch) == b)
+        if n_train > 0:
+            train_step(b, rows.where(~F.col("holdout")), n_train)
+        if evaluate is not None:
+            got = evaluate(b, rows.where(F.col("holdout"))) if n_val > 0 else (0, 0)
+            out.append((b, got[0], got[1]))
+    return out

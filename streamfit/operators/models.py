@@ -16,8 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,3 +202,7 @@ def state_frame(spark, run_id: str, model: str, version: int, rows: list[tuple],
 
 def rank_window(keys: Sequence[str], order: Sequence[Column]) -> Window:
     return Window.partitionBy(*keys).orderBy(*order)
+
+
+# Scorers run numpy inside pandas UDFs; ship this module by value so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
