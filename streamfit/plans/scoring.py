@@ -276,3 +276,55 @@ def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per = long.groupBy("model", "name").agg(F.count(F.lit(1)).alias("n"))
     from pyspark.sql import Window
     return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("model")))
+
+
+def _latest_model_cte(model: str) -> str:
+    return f"""
+, m AS (SELECT * FROM model_states WHERE run_id = 'run-a' AND model = '{model}' AND version =
+        (SELECT max(version) FROM model_states WHERE run_id = 'run-a' AND model = '{model}'))
+"""
+
+
+NAIVE_BAYES_PREDICT_SQL = SCOREABLE_CTE + _latest_model_cte("nb") + """
+, p AS (SELECT unit AS c, ln(weight / sum(weight) OVER ()) AS lp,
+               weights[1] AS a, weights[2] AS b, weights[3] AS d, weights[4] AS e,
+               weights[1] + weights[2] + weights[3] + weights[4] + 0.04 AS tot
+        FROM m WHERE weight > 0),
+s AS (SELECT f.id, p.c, p.lp + f.pddis * ln((p.a + 0.01) / p.tot) + f.s0 * ln((p.b + 0.01) / p.tot)
+                    + f.s1 * ln((p.d + 0.01) / p.tot) + f.hour * ln((p.e + 0.01) / p.tot) AS score FROM feat f, p),
+best AS (SELECT id, c FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, c) AS rn FROM s) WHERE rn = 1)
+SELECT best.id, best.c AS label, o.name FROM best LEFT JOIN offense_codes o ON o.code = best.c
+"""
+
+SVM_PREDICT_SQL = SCOREABLE_CTE + _latest_model_cte("svm") + """
+, s AS (SELECT f.id, m.unit AS c, m.bias + f.pddis * m.weights[1] + f.s0 * m.weights[2] + f.s1 * m.weights[3]
+                    + f.hour * m.weights[4] AS score FROM feat f, m),
+best AS (SELECT id, c FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, c) AS rn FROM s) WHERE rn = 1)
+SELECT best.id, best.c AS label, o.name FROM best LEFT JOIN offense_codes o ON o.code = best.c
+"""
+
+KMEANS_ASSIGN_SQL = SCOREABLE_CTE + _latest_model_cte("kmeans") + """
+, s AS (SELECT f.id, m.unit AS k, (f.pddis - m.weights[1]) ** 2 + (f.s0 - m.weights[2]) ** 2
+                    + (f.s1 - m.weights[3]) ** 2 + (f.hour - m.weights[4]) ** 2 AS d FROM feat f, m)
+SELECT id, k AS cluster FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, k) AS rn FROM s) WHERE rn = 1
+"""
+
+MLP_PREDICT_SQL = SCOREABLE_CTE + _latest_model_cte("mlp") + """
+, h AS (SELECT f.id, m.unit AS j, tanh(m.bias + m.weights[1] * f.pddis + m.weights[2] * f.s0 + m.weights[3] * f.s1) AS a
+        FROM feat f, m WHERE m.layer = 1),
+o AS (SELECT h.id, m.unit AS c, m.bias + sum(m.weights[h.j + 1] * h.a) AS score
+      FROM h, m WHERE m.layer = 2 GROUP BY h.id, m.unit, m.bias),
+best AS (SELECT id, c FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, c) AS rn FROM o) WHERE rn = 1)
+SELECT best.id, best.c AS label, o2.name FROM best LEFT JOIN offense_codes o2 ON o2.code = best.c
+"""
+
+KMEANS_CLUSTER_SIZES_SQL = KMEANS_ASSIGN_SQL.replace(
+    "SELECT id, k AS cluster FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, k) AS rn FROM s) WHERE rn = 1",
+    """, a AS (SELECT id, k AS cluster FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, k) AS rn FROM s) WHERE rn = 1)
+SELECT m.unit AS cluster, count(a.id) AS n FROM m LEFT JOIN a ON a.cluster = m.unit GROUP BY m.unit""")
+
+CLUSTER_MAP_SQL = KMEANS_ASSIGN_SQL.replace(
+    "SELECT id, k AS cluster FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, k) AS rn FROM s) WHERE rn = 1",
+    """, a AS (SELECT id, k AS cluster FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, k) AS rn FROM s) WHERE rn = 1)
+SELECT CAST(floor(f.s0 * 20) AS INT) AS cell_x, CAST(floor(f.s1 * 20) AS INT) AS cell_y, a.cluster, count(*) AS n
+FROM feat f JOIN a USING (id) GROUP BY 1, 2, 3""")
