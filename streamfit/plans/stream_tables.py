@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamfit import presets
 from streamfit.operators import batches, envelopes, metrics, naive_bayes, seeds
 from streamfit.plans import labelled
+from streamfit.session import materialize
 from streamfit.sources.tables import read_table
 
 
@@ -36,8 +37,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch features of the valid records with their hold-out flag."""
-    return batches.with_holdout(batches.batch_features(records(spark, data_dir)))
+    """Per-batch features of the valid records with their hold-out flag.
+
+    The table is written once to the checkpoint folder: the replay reads it for training sums,
+    batch ids and hold-out scoring, and a written feature table is much smaller than re-decoding
+    the received JSON for each of those reads.
+    """
+    return materialize(batches.with_holdout(batches.batch_features(records(spark, data_dir))))
 
 
 # ---------------------------------------------------------------------------------------------
