@@ -53,12 +53,14 @@ def split_frames(lines: DataFrame, separator: str = presets.FRAME_SEPARATOR,
 def parse_frames(frames: DataFrame, frame: str = "frame") -> DataFrame:
     """Add ``status`` (``empty``, ``accepted`` or ``malformed``) and the parsed ``envelope``.
 
-    The frame is parsed wrapped in ``[`` ... ``]``: the JVM parser then has to reach the closing
-    bracket right after the object, so two objects glued together, a truncated object or
-    trailing text fail the parse instead of being half-read. Blank frames and ``{}`` are empty.
+    The frame is parsed once, in its own projection, wrapped in ``[`` ... ``]``: the JVM parser
+    then has to reach the closing bracket right after the object, so two objects glued together,
+    a truncated object or trailing text fail the parse instead of being half-read. Blank frames
+    and ``{}`` are empty.
     """
+    staged = frames.withColumn("__parsed", F.from_json(F.concat(F.lit("["), F.col(frame), F.lit("]")), ENVELOPE_TYPE))
     text = F.col(frame)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ENVELOPE_TYPE)
+    parsed = F.col("__parsed")
     env = parsed[0]
     blank = text.isNull() | text.rlike(r"^\s*$")
     shaped = text.rlike(r"^\s*\{[\s\S]*\}\s*$")
@@ -68,8 +70,9 @@ def parse_frames(frames: DataFrame, frame: str = "frame") -> DataFrame:
               .when(bad, F.lit("malformed"))
               .when(F.size(env) == 0, F.lit("empty"))
               .otherwise(F.lit("accepted")))
-    return frames.withColumn("status", status).withColumn(
-        "envelope", F.when(F.col("status") == "accepted", env))
+    return (staged.withColumn("status", status)
+            .withColumn("envelope", F.when(F.col("status") == "accepted", env))
+            .drop("__parsed"))
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
@@ -80,8 +83,7 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     A key repeated within an envelope gives separate records.
     """
     others = [c for c in parsed.columns if c not in ("frame", "status", "envelope")]
-    rec = (parsed.where(F.col("status") == "accepted")
-           .select(*others, F.posexplode("envelope").alias("pos", "record_key", "fields")))
+    rec = parsed.select(*others, F.posexplode("envelope").alias("pos", "record_key", "fields"))
     return rec.select(*others, F.col("pos").cast("int").alias("pos"),
                       F.col("record_key").try_cast("bigint").alias("row_id"),
                       F.size("fields").cast("int").alias("n_fields"), "fields")
