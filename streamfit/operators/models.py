@@ -21,7 +21,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfit import presets
@@ -119,6 +119,7 @@ class NetworkModel:
     w2: np.ndarray  # classes x hidden
     b2: np.ndarray
     features: tuple[str, ...] = presets.MLP_FEATURES
+    activation: str = "tanh"
 
     @classmethod
     def from_rows(cls, rows, features=presets.MLP_FEATURES) -> NetworkModel:
@@ -131,7 +132,9 @@ class NetworkModel:
                    np.array([float(r["bias"] or 0.0) for r in out]), tuple(features))
 
     def outputs(self, x: np.ndarray) -> np.ndarray:
-        return np.tanh(x @ self.w1.T + self.b1) @ self.w2.T + self.b2
+        z = x @ self.w1.T + self.b1
+        a = np.tanh(z) if self.activation == "tanh" else np.maximum(z, 0.0)
+        return a @ self.w2.T + self.b2
 
     def predict_numpy(self, x: np.ndarray) -> np.ndarray:
         """Class with the largest output; ``argmax`` takes the first, so ties go to the smaller code."""
@@ -193,16 +196,5 @@ class CentresModel:
                 for k, c, w in zip(self.clusters, self.centres, self.weights)]
 
 
-def state_frame(spark, run_id: str, model: str, version: int, rows: list[tuple], saved_at=None) -> DataFrame:
-    """Parameter rows as a DataFrame in the saved layout."""
-    schema = ("run_id STRING, model STRING, version BIGINT, layer INT, unit INT, weights ARRAY<DOUBLE>, "
-              "bias DOUBLE, weight DOUBLE")
-    return spark.createDataFrame([(run_id, model, int(version), *r) for r in rows], schema)
-
-
-def rank_window(keys: Sequence[str], order: Sequence[Column]) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order)
-
-
 # Scorers run numpy inside pandas UDFs; ship this module by value so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -111,19 +111,30 @@ class NetworkState:
         return st
 
 
+def hidden_activation(name: str):
+    """The hidden-layer function and its derivative written in terms of the activation value."""
+    if name == "tanh":
+        return np.tanh, lambda a: 1.0 - a * a
+    if name == "relu":
+        return (lambda z: np.maximum(z, 0.0)), (lambda a: (a > 0).astype(float))
+    raise ValueError(f"unknown activation {name}")
+
+
 def network_pass(st: NetworkState, x: np.ndarray, y_index: np.ndarray, batch_size: int = presets.MLP_BATCH_SIZE,
                  alpha: float = presets.MLP_ALPHA, rate: float = presets.MLP_LEARNING_RATE,
-                 beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8) -> NetworkState:
+                 beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8,
+                 activation: str = "tanh") -> NetworkState:
     """One ordered pass in mini-batches of up to ``batch_size`` rows; ``y_index`` are 0-based classes.
 
     Gradient of a mini-batch of ``n`` rows: ``(a^T delta + alpha W) / n`` for weights, biases
     unpenalised. Adam keeps its moments and step count in ``st`` across calls.
     """
+    act, slope = hidden_activation(activation)
     for start in range(0, len(x), batch_size):
         xb = x[start:start + batch_size]
         yb = y_index[start:start + batch_size]
         n = len(xb)
-        a = np.tanh(xb @ st.w1.T + st.b1)
+        a = act(xb @ st.w1.T + st.b1)
         z = a @ st.w2.T + st.b2
         z -= z.max(axis=1, keepdims=True)
         p = np.exp(z)
@@ -132,7 +143,7 @@ def network_pass(st: NetworkState, x: np.ndarray, y_index: np.ndarray, batch_siz
         dz = p / n
         g_w2 = dz.T @ a + alpha * st.w2 / n
         g_b2 = dz.sum(axis=0)
-        da = (dz @ st.w2) * (1.0 - a * a)
+        da = (dz @ st.w2) * slope(a)
         g_w1 = da.T @ xb + alpha * st.w1 / n
         g_b1 = da.sum(axis=0)
         st.t += 1
@@ -199,7 +210,8 @@ def svm_step(labels: Sequence[int], n_features: int, alpha: float = presets.SVM_
     return step
 
 
-def network_step(labels: Sequence[int], n_in: int, n_hidden: int, batch_size: int = presets.MLP_BATCH_SIZE):
+def network_step(labels: Sequence[int], n_in: int, n_hidden: int, batch_size: int = presets.MLP_BATCH_SIZE,
+                 alpha: float = presets.MLP_ALPHA, activation: str = "tanh"):
     """Shard step of the network on its flat state (parameters, Adam moments, step count)."""
     lab = np.asarray(labels)
     index = {int(c): i for i, c in enumerate(lab)}
@@ -208,7 +220,7 @@ def network_step(labels: Sequence[int], n_in: int, n_hidden: int, batch_size: in
     def step(flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         st = NetworkState.from_flat(flat, n_in, n_hidden, n_out)
         yi = np.array([index[int(v)] for v in y], dtype=int)
-        return network_pass(st, x, yi, batch_size).flat()
+        return network_pass(st, x, yi, batch_size, alpha=alpha, activation=activation).flat()
     return step
 
 

@@ -6,6 +6,7 @@ its written tables back. Runs go to a new folder below the shared ``spark.checkp
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,6 @@ def read_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the received lines into a Parquet table, each line once, and read it back."""
     base = new_run_dir(spark, "lines")
     path = table_path(data_dir, "incident_lines")
-    import os
     src = line_stream(spark, "parquet", os.path.dirname(path), glob=os.path.basename(path))
     q = (deduplicated(src).writeStream.format("parquet").option("path", f"{base}/lines")
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
@@ -97,7 +97,7 @@ def micro_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = new_run_dir(spark, "micro")
     run_id = f"micro-{uuid.uuid4().hex[:8]}"
-    runs.train_on_lines(spark, data_dir, base, run_id, models=("nb",), trigger={"availableNow": True},
+    runs.train_on_lines(spark, data_dir, base, run_id, models=("nb",), trigger={"processingTime": "2 seconds"},
                         timeout_s=RUN_LIMIT_SECONDS)
     return runs.metrics(spark, base, run_id, "mnb")
 

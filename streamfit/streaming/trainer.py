@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from streamfit import presets
 from streamfit.functions import vocab
 from streamfit.operators import batches as batch_ops
-from streamfit.operators import envelopes, kmeans, models, naive_bayes, seeds, sgd
+from streamfit.operators import envelopes, kmeans, metrics, models, naive_bayes, seeds, sgd
 from streamfit.sinks import tables
 from streamfit.sinks.model_store import ModelStore
 from streamfit.sources.tables import SCHEMAS
@@ -37,7 +37,6 @@ from streamfit.sources.tables import SCHEMAS
 CLEAN_SCHEMA = ("line_id BIGINT, frame_no INT, pos INT, row_id BIGINT, dates TIMESTAMP_NTZ, category STRING, "
                 "descript STRING, day_of_week STRING, pd_district STRING, resolution STRING, address STRING, "
                 "x DOUBLE, y DOUBLE, label INT, pddis INT, batch_id BIGINT")
-METRIC_NAMES = {"nb": "mnb", "svm": "sgd", "mlp": "mlp"}
 
 
 class StopAfter(Exception):
@@ -226,8 +225,7 @@ class StreamTrainer:
 
 def batch_ops_accuracy(scored: DataFrame, split: DataFrame) -> DataFrame:
     """``batch_id, n_val, n_correct, accuracy`` for every batch of ``split``."""
-    from streamfit.operators import metrics as mt
-    acc = mt.accuracy(mt.confusion_counts(scored, keys=["batch_id"]), ["batch_id"])
+    acc = metrics.accuracy(metrics.confusion_counts(scored, keys=["batch_id"]), ["batch_id"])
     out = split.select("batch_id").distinct().join(acc, "batch_id", "left")
     return out.select("batch_id", F.coalesce("n_val", F.lit(0)).cast("long").alias("n_val"),
                       F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"), "accuracy")
