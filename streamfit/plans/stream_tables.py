@@ -1,8 +1,8 @@
 """Jobs over the received incident lines as a table: decoding, batch statistics, naive Bayes replay.
 
 These read ``incident_lines`` in one batch plan and give the same per-batch results the
-streaming trainer produces batch by batch, which makes them the reference for the stream job
-and cheap to rerun. Each line is taken once even when it was received twice.
+streaming trainer produces batch by batch, which makes them the baseline the stream job is
+checked against, and cheap to rerun. Each line is taken once even when it was received twice.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ def _vocab(data_dir, table):
     return {n: c for c, n in duckdb.sql(f"SELECT code, name FROM '{data_dir}/{table}.parquet'").fetchall()}
 
 
-def _decode_reference(data_dir):
+def _decode_in_python(data_dir):
     """Records and rejects decoded with Python's json module (duplicate keys kept, order kept)."""
     offense, district = _vocab(data_dir, "offense_codes"), _vocab(data_dir, "district_codes")
     records, rejects = [], []
@@ -89,7 +89,7 @@ def _number(v):
 def test_decode_matches_python_decoder(spark, small_dir, which):
     import os
     d = small_dir if which == "small" else os.path.join(os.path.dirname(small_dir), "odd")
-    want_records, want_rejects = _decode_reference(d)
+    want_records, want_rejects = _decode_in_python(d)
     got = S.decode_incident_records(spark, d).select("line_id", "batch_id", "frame_no", "pos", "row_id", "label", "pddis")
     assert_same_rows(got.collect(), want_records, 4)
     assert_same_rows(S.validate_incident_records(spark, d).collect(), want_rejects, 3)
