@@ -45,7 +45,9 @@ def edits_within(window: np.ndarray, region: np.ndarray, budget: int) -> int | N
     """Fewest edits that turn ``window`` into a part of ``region``, or None above ``budget``."""
     row, steps = np.zeros(len(region) + 1, np.int64), np.arange(len(region) + 1)
     for i, code in enumerate(window, 1):
-        following = np.minimum(row + 1, np.r_[i, row[:-1] + (region != code)])
+        following = row + 1
+        following[0] = i
+        np.minimum(following[1:], row[:-1] + (region != code), out=following[1:])
         row = np.minimum.accumulate(following - steps) + steps
         if row.min() > budget:
             return None
@@ -96,7 +98,7 @@ class PassageIndex:
         band = diagonal // width
         span = len(codes) + 2 * WINDOW
         keys = np.concatenate([window * span + band, window * span + np.maximum(band - 1, 0)])
-        bands, shared = np.unique(keys, return_counts=True)
+        bands, shared = np.unique(np.unique(keys * WINDOW + np.tile(self.offset[entry], 2)) // WINDOW, return_counts=True)
         for key in bands[shared >= self.bound[bands // span]].tolist():
             w, b = divmod(key, span)
             item, passage = self.windows[w]
