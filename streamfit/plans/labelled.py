@@ -205,12 +205,16 @@ SELECT pd_id, slot, value FROM (
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of each candidate feature with the class code over valid incidents."""
+    """Pearson correlation of each candidate feature with the class code over valid incidents.
+
+    NULL when the feature or the class is constant.
+    """
     feats = incidents.featurize(valid_incidents(spark, data_dir), ["label"],
                                 parts=("day", "month", "year", "hour", "minute"))
     cands = ["pddis", "s0", "s1", "day", "month", "year", "hour", "minute"]
     row = feats.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.corr(F.col(c).cast("double"), F.col("label").cast("double")).alias(c) for c in cands])
+                    *[F.try_divide(F.covar_pop(F.col(c).cast("double"), F.col("label").cast("double")),
+                                   F.stddev_pop(c) * F.stddev_pop("label")).alias(c) for c in cands])
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("correlation")) for c in cands])
     return row.select("n", F.inline(pairs)).select("feature", "n", "correlation")
 

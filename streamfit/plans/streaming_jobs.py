@@ -6,7 +6,6 @@ its written tables back. Runs go to a new folder below the shared ``spark.checkp
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from streamfit.plans import stream_tables
 from streamfit.session import new_run_dir
 from streamfit.sinks import tables
-from streamfit.sources.tables import SCHEMAS, table_path
+from streamfit.sinks.model_store import STATE_SCHEMA
+from streamfit.sources.tables import SCHEMAS, stream_path
 from streamfit.streaming import runs
 from streamfit.streaming.trainer import deduplicated, line_stream
 
@@ -32,8 +32,7 @@ def _run(spark: SparkSession, data_dir: str, job: str, models, run_id: str | Non
 def read_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the received lines into a Parquet table, each line once, and read it back."""
     base = new_run_dir(spark, "lines")
-    path = table_path(data_dir, "incident_lines")
-    src = line_stream(spark, "parquet", os.path.dirname(path), glob=os.path.basename(path))
+    src = line_stream(spark, "parquet", stream_path(data_dir, "incident_lines"))
     q = (deduplicated(src).writeStream.format("parquet").option("path", f"{base}/lines")
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     try:
@@ -47,9 +46,9 @@ def ingest_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the stream into clean and quarantine tables; per batch, records written to each."""
     base, run_id = _run(spark, data_dir, "ingest", models=())
     folder = runs.run_dir(base, run_id)
-    received = spark.read.parquet(f"{folder}/received").select("batch_id").distinct()
-    clean = spark.read.parquet(f"{folder}/clean").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_valid"))
-    bad = spark.read.parquet(f"{folder}/quarantine").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rejected"))
+    received = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/received").distinct()
+    clean = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/clean").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_valid"))
+    bad = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/quarantine").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rejected"))
     out = received.join(clean, "batch_id", "left").join(bad, "batch_id", "left")
     return out.select("batch_id", F.coalesce("n_valid", F.lit(0)).cast("long").alias("n_valid"),
                       F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"))
@@ -70,7 +69,7 @@ def write_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned naive Bayes states written by the stream job, read back."""
     base, run_id = _run(spark, data_dir, "state", models=("nb",))
-    state = spark.read.parquet(f"{runs.run_dir(base, run_id)}/state")
+    state = spark.read.schema(STATE_SCHEMA).parquet(f"{runs.run_dir(base, run_id)}/state")
     return state.select("run_id", "model", "version", "layer", "unit", "weights", "bias", "weight")
 
 
@@ -125,6 +124,6 @@ def mlp_train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_stream_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means centres and weights after each batch, read from the run's versioned state."""
     base, run_id = _run(spark, data_dir, "kmeans", models=("kmeans",))
-    state = spark.read.parquet(f"{runs.run_dir(base, run_id)}/state").where(F.col("model") == "kmeans")
+    state = spark.read.schema(STATE_SCHEMA).parquet(f"{runs.run_dir(base, run_id)}/state").where(F.col("model") == "kmeans")
     return state.select(F.col("version").alias("batch_id"), F.col("unit").alias("cluster"),
                         F.col("weights").alias("centre"), "weight")

@@ -36,7 +36,7 @@ def run_series(spark: SparkSession, data_dir: str, model: str | None = None) ->
     parsed = parse_accuracy_logs(spark, data_dir)
     if model is not None:
         parsed = parsed.where(F.col("model") == model)
-    newest = parsed.groupBy("run_id", "model").agg(F.max("log_id").alias("log_id"))
+    newest = read_table(spark, data_dir, "accuracy_logs").groupBy("run_id", "model").agg(F.max("log_id").alias("log_id"))
     return parsed.join(newest, ["run_id", "model", "log_id"])
 
 

@@ -80,6 +80,7 @@ class StreamTrainer:
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
         last = self.store.last_version()
+        lines = lines.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch_id).cast("long")))
         lines = lines.where(F.col("batch_id") > F.lit(-1 if last is None else last))
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -240,8 +241,8 @@ def line_stream(spark: SparkSession, source: str, path: str | None = None, glob:
     """Received lines as a streaming DataFrame with the declared line schema.
 
     ``parquet``: a folder of line files (``glob`` selects file names). ``text``: a folder of
-    text files, one envelope line per row, batch id taken from the file's modification order is
-    not available, so each line gets ``batch_id`` from its micro-batch. ``socket``: a TCP text
+    text files, one envelope line per row; the trainer gives each line the number of its micro-batch
+    as ``batch_id``. ``socket``: a TCP text
     source (no replay, so no recovery guarantee).
     """
     if source == "parquet":
@@ -265,11 +266,9 @@ def line_stream(spark: SparkSession, source: str, path: str | None = None, glob:
                       F.current_timestamp().cast("timestamp_ntz").alias("received_at"), "value")
 
 
-def deduplicated(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop lines received again under the same id within ``delay`` of event time."""
-    stamped = lines.withColumn("__received_ts", F.col("received_at").cast("timestamp"))
-    return (stamped.withWatermark("__received_ts", delay).dropDuplicatesWithinWatermark(["line_id"])
-            .drop("__received_ts"))
+def deduplicated(lines: DataFrame) -> DataFrame:
+    """Each line once by its id, however late it or its replay arrives; the state keeps every id."""
+    return lines.dropDuplicates(["line_id"])
 
 
 def start(lines: DataFrame, trainer: StreamTrainer, checkpoint: str, trigger: dict | None = None):
