@@ -35,9 +35,11 @@ def line_marks(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     are settled against the last digest of the other tasks, one row per task.
     """
     lines = _texts(docs).select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    key = F.translate(F.btrim("line", F.lit(SPACE)), UPPER, LOWER)
-    digests = lines.withColumn("key", key).where(F.char_length("key") >= min_chars).select(
-        F.unhex(F.md5("key")).alias("digest"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "version", "pos")
+    trimmed = lines.withColumn("key", F.btrim("line", F.lit(SPACE))).where(F.char_length("key") >= min_chars)
+    ascii_only = F.octet_length("key") == F.char_length("key")
+    lowered = F.when(ascii_only, F.lower("key")).otherwise(F.translate("key", UPPER, LOWER))
+    digests = staged(trimmed.select(F.unhex(F.md5(lowered)).alias("digest"), F.coalesce(
+        "doc_id", F.lit((1 << 63) - 1)).alias("doc"), "version", "pos"), "line-digests")
     columns = ["doc", "version", "pos", "digest", "part", "kind"]
 
     def stream(batches):
