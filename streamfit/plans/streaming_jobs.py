@@ -46,7 +46,7 @@ def ingest_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the stream into clean and quarantine tables; per batch, records written to each."""
     base, run_id = _run(spark, data_dir, "ingest", models=())
     folder = runs.run_dir(base, run_id)
-    received = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/received").distinct()
+    received = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/received").select("batch_id").distinct()
     clean = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/clean").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_valid"))
     bad = spark.read.schema("batch_id BIGINT").parquet(f"{folder}/quarantine").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rejected"))
     out = received.join(clean, "batch_id", "left").join(bad, "batch_id", "left")

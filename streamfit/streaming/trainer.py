@@ -1,11 +1,13 @@
 """The streaming training job: received lines in, models, metrics and quarantine out.
 
-Plan per micro-batch (``foreachBatch``), after the stream has dropped replayed lines:
+Plan per micro-batch (``foreachBatch``):
 
-1. Decode frames and records in the JVM; skip batch ids already committed.
+1. Drop lines already received for their batch id; decode frames and records in the JVM.
 2. Write rejected frames and records with their reason to the run's quarantine table and the
-   valid records to its clean table, both partitioned by batch id (partitions are replaced, so
-   a replayed batch writes nothing twice). The clean table is read back, which cuts lineage.
+   valid records to its clean table, both partitioned by batch id and micro-batch (partitions are
+   replaced, so a repeated micro-batch writes nothing twice, and one batch id may arrive over
+   several). The clean table is read back, which cuts lineage. Lines of a batch id that was learned
+   before take the models back to the version before it; all later batches are learned again.
 3. Per batch id in ascending order: features scaled over the batch, optional seed rows, the
    seeded hash split, then the model updates and hold-out evaluation.
 4. Write the batch's metrics, then commit all model states of the batch as one version.
@@ -36,7 +38,8 @@ from streamfit.sources.tables import SCHEMAS
 
 CLEAN_SCHEMA = ("line_id BIGINT, frame_no INT, pos INT, row_id BIGINT, dates TIMESTAMP_NTZ, category STRING, "
                 "descript STRING, day_of_week STRING, pd_district STRING, resolution STRING, address STRING, "
-                "x DOUBLE, y DOUBLE, label INT, pddis INT, batch_id BIGINT")
+                "x DOUBLE, y DOUBLE, label INT, pddis INT, batch_id BIGINT, epoch BIGINT")
+RECEIVED_SCHEMA = "line_id BIGINT, batch_id BIGINT, epoch BIGINT"
 
 
 class StopAfter(Exception):
@@ -72,6 +75,7 @@ class StreamTrainer:
         self.store = ModelStore(spark, cfg.run_dir, cfg.run_id)
         self.seed_literal_rows = cfg.seed_rows.collect() if cfg.seed_rows is not None else None
         self.committed_in_run = 0
+        self.epoch = 0
 
     # -- per micro-batch ---------------------------------------------------------------------
 
@@ -79,28 +83,37 @@ class StreamTrainer:
         self.process(lines, epoch_id)
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
-        last = self.store.last_version()
         lines = lines.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch_id).cast("long")))
-        lines = lines.where(F.col("batch_id") > F.lit(-1 if last is None else last))
+        arrived = [r.batch_id for r in lines.select("batch_id").distinct().collect()]
+        if not arrived:
+            return
+        folder = self.cfg.run_dir
+        seen = tables.read_or_empty(self.spark, f"{folder}/received", RECEIVED_SCHEMA).where(
+            F.col("batch_id").isin(arrived) & (F.col("epoch") < epoch_id)).select("batch_id", "line_id")
+        lines = lines.dropDuplicates(["line_id"]).join(seen, ["batch_id", "line_id"], "left_anti")
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            first = lines.agg(F.min("batch_id")).first()[0]
+            if first is None:
+                return
             parsed, checked = envelopes.decode_lines(lines, self.offense, self.district, self.cfg.separator)
-            rejects = envelopes.rejects(parsed, checked, with_text=True)
-            tables.replace_partitions(rejects, f"{self.cfg.run_dir}/quarantine", ["batch_id"])
-            valid = envelopes.valid_records(checked)
-            tables.replace_partitions(valid, f"{self.cfg.run_dir}/clean", ["batch_id"])
-            received = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
-            tables.replace_partitions(received, f"{self.cfg.run_dir}/received", ["batch_id"])
+            for name, rows in (("quarantine", envelopes.rejects(parsed, checked, with_text=True)),
+                               ("clean", envelopes.valid_records(checked)),
+                               ("received", lines.select("line_id", "batch_id"))):
+                tables.replace_partitions(rows.withColumn("epoch", F.lit(epoch_id).cast("long")), f"{folder}/{name}",
+                                          ["batch_id", "epoch"])
         finally:
             lines.unpersist()
         if not self.cfg.models:
             return
-        clean = self.spark.read.schema(CLEAN_SCHEMA).parquet(f"{self.cfg.run_dir}/clean")
-        new = clean.where(F.col("batch_id") > F.lit(-1 if last is None else last))
+        last = self.store.resume_after(epoch_id, first)
+        self.epoch = epoch_id
+        clean = self.spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/clean").drop("epoch")
+        new = clean if last is None else clean.where(F.col("batch_id") > last)
         ids = sorted(int(r["batch_id"]) for r in new.select("batch_id").distinct().collect())
         if not ids:
             return
-        feats = batch_ops.batch_features(new.where(F.col("batch_id").isin(ids)))
+        feats = batch_ops.batch_features(new)
         if self.cfg.with_seeds and self.seed_literal_rows is not None:
             seed_df = self.cfg.seed_rows
             feats = seeds.union_seed_rows(feats.drop("line_id", "frame_no", "pos"), seed_df, feats)
@@ -109,7 +122,7 @@ class StreamTrainer:
         split = batch_ops.with_holdout(feats).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.cfg.models == ("nb",) and self.cfg.stop_after_batches is None:
-                self._naive_bayes_all(split, last)
+                self._naive_bayes_all(split, last, ids[-1])
             else:
                 for b in ids:
                     self._one_batch(split.where(F.col("batch_id") == b), b, last)
@@ -125,11 +138,11 @@ class StreamTrainer:
     def _prior_nb(self, last: int | None) -> DataFrame | None:
         if last is None:
             return None
-        rows = self.store.table().where((F.col("version") == last) & (F.col("model") == "nb"))
+        rows = self.store.rows(last).where(F.col("model") == "nb")
         return rows.select(F.col("unit").alias("label"), F.col("weight").alias("n_c"),
                            *[F.col("weights")[i].alias(s) for i, s in enumerate(naive_bayes.sum_columns(presets.NB_FEATURES))])
 
-    def _naive_bayes_all(self, split: DataFrame, last: int | None) -> None:
+    def _naive_bayes_all(self, split: DataFrame, last: int | None, newest: int) -> None:
         state, scored = batch_ops.naive_bayes_replay(split, self._prior_nb(last), -1 if last is None else last)
         acc = batch_ops_accuracy(scored, split)
         tables.write_metrics(acc.withColumn("run_id", F.lit(self.cfg.run_id)).withColumn("model", F.lit("mnb")),
@@ -138,7 +151,7 @@ class StreamTrainer:
         rows = state.select(F.lit("nb").alias("model"), F.lit(0).alias("layer"), F.col("label").cast("int").alias("unit"),
                             F.array(*[F.col(s) for s in sums]).alias("weights"), F.lit(None).cast("double").alias("bias"),
                             F.col("n_c").cast("double").alias("weight"), F.col("batch_id").alias("version"))
-        self.store.commit(rows)
+        self.store.commit(rows, self.epoch, newest)
 
     # -- all models, one batch after another --------------------------------------------------
 
@@ -204,11 +217,13 @@ class StreamTrainer:
             metrics.append(("mlp", nm.predict()))
             params += [("mlp", *r) for r in nm.to_rows()]
             params.append(("mlp_adam", 0, 0, [float(v) for v in s.flat()], None, float(s.t)))
-        if "kmeans" in self.cfg.models and n_train > 0:
-            if st["kmeans"] is None:
+        if "kmeans" in self.cfg.models:
+            if st["kmeans"] is None and n_train:
                 st["kmeans"] = kmeans.kmeans_plus_plus(train, ("line_id", "frame_no", "pos", "row_id"),
                                                        seed=self.cfg.kmeans_seed)
-            st["kmeans"], _ = kmeans.update(train, st["kmeans"])
+            if n_train:
+                st["kmeans"], _ = kmeans.update(train, st["kmeans"])
+        if st["kmeans"] is not None:
             params += [("kmeans", *r) for r in st["kmeans"].to_rows()]
         if metrics:
             agg = hold.agg(F.count(F.lit(1)).alias("n"),
@@ -220,7 +235,7 @@ class StreamTrainer:
             [(m, int(layer), int(unit), [float(v) for v in w], bias, weight, int(b))
              for m, layer, unit, w, bias, weight in params],
             "model STRING, layer INT, unit INT, weights ARRAY<DOUBLE>, bias DOUBLE, weight DOUBLE, version BIGINT")
-        self.store.commit(state_rows)
+        self.store.commit(state_rows, self.epoch, b)
         st["version"] = b
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamfit.plans import labelled, streaming_jobs
 from streamfit.session import new_run_dir
+from streamfit.sinks.model_store import ModelStore
 from streamfit.sources.tables import SCHEMAS, read_table
 from streamfit.streaming.trainer import StreamTrainer, TrainerConfig, line_stream, start
 
@@ -56,3 +58,30 @@ def test_correlation_of_a_constant_feature_is_null(spark, small_dir, tmp_path):
         read_table(spark, small_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
     got = {r.feature: r.correlation for r in labelled.feature_label_correlation(spark, str(tmp_path)).collect()}
     assert got["year"] is None and got["hour"] is not None
+
+
+def test_batches_spread_over_triggers_are_learned_whole(spark, small_dir):
+    base, at = new_run_dir(spark, "spread"), dt.datetime(2021, 3, 1, 10)
+    first, second = [(i, i % 2) for i in range(20)], [(i, 0) for i in range(30, 40)] + [(4, 0), (50, 2), (51, 2)]
+    for lines in (first, second):
+        rows = [(i, batch, at, LINE % i) for i, batch in lines]
+        spark.createDataFrame(rows, SCHEMAS["incident_lines"]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    cfg = TrainerConfig(run_id="s", run_dir=f"{base}/run", metrics_path=f"{base}/metrics")
+    trainer = StreamTrainer(spark, read_table(spark, small_dir, "offense_codes"), read_table(spark, small_dir, "district_codes"), cfg)
+    query = start(line_stream(spark, "parquet", f"{base}/in", max_files_per_trigger=1), trainer, f"{base}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 1
+    state = spark.read.parquet(f"{base}/run/state").groupBy("version").agg(F.sum("weight").alias("n")).collect()
+    learned = {r.version: r.n for r in state}
+    held = {r.batch_id: r.n_val for r in spark.read.parquet(f"{base}/metrics").collect()}
+    assert [learned[b] + sum(held[e] for e in range(b + 1)) for b in range(3)] == [20, 30, 32]
+
+
+def test_state_without_a_commit_is_not_resumed_from(spark):
+    store = ModelStore(spark, new_run_dir(spark, "store"), "r")
+    row = "select 'nb' as model, 0 as layer, 1 as unit, array(1D) as weights, cast(null as double) as bias, 1D as weight, {}L as version"
+    assert store.resume_after(0, 0) is None
+    store.commit(spark.sql(row.format(3)), epoch=0, newest=3)
+    spark.sql(row.format(9)).write.parquet(f"{store.path}/version=9")
+    assert store.resume_after(1, 10) == 3 and store.resume_after(1, 3) is None and store.resume_after(0, 0) == 3
+    assert [r.unit for r in store.load(3)] == [1]
