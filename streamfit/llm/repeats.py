@@ -1,13 +1,14 @@
-"""Repeated lines and paragraphs: keep the first occurrence, cut the others.
+"""Repeated lines and passages: keep the first occurrence, cut the others.
 
 ``drop_repeated_lines`` decides in one pass over range-partitioned, sorted line digests and returns
-compressed bitmaps per document. ``repeated_spans`` groups paragraph digests and returns the spans
-to cut with their offsets in the original text.
+compressed bitmaps per document. ``cut_repeated_paragraphs`` also finds passages that begin or end
+inside a line. Every run of ``PASSAGE`` words is named by the smallest hash of the short word groups in
+it, so equal runs get equal names wherever they stand. Only runs whose name occurs more than once
+are compared, each at its own place, which gives the borders of a repeated passage to the word.
 """
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from streamfit.llm.common import read_corpus, staged
 
 SPACE = " \t\n\x0b\x0c\r"
+PASSAGE = 25
+GROUP = 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -115,59 +118,169 @@ def line_digest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """Lines that occur earlier in the corpus: doc_id, version, start, end (characters) and first_doc_id.
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
-    Units are lines of at least ``min_words`` words, compared in lower case with white space runs as
-    one space. The occurrence with the smallest doc_id, then text version and offset, stays. Exact copies
-    of a row count as one.
+
+def _hash_pieces(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the pieces of ``sizes`` values that make up ``values``."""
+    if not len(sizes):
+        return np.empty(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    powers = np.cumprod(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
+    return _mixed(np.add.reduceat(values * powers[np.arange(len(values)) - np.repeat(first, sizes)], first))
+
+
+def _hash_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` neighbouring words."""
+    count = max(0, len(words) - size + 1)
+    out = np.zeros(count, np.uint64)
+    for i in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    return _mixed(out)
+
+
+_BLANK = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
+
+
+def _borders(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and which characters are white space."""
+    blank = _BLANK[np.minimum(codes, len(_BLANK) - 1)]
+    edges = np.flatnonzero(np.diff(np.r_[True, blank, True]))
+    return edges[::2], edges[1::2], blank
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word in lower case, and the numbers of words that begin a line."""
+    lower = text.lower()
+    if len(lower) != len(text):
+        lower = "".join(x if len(x.lower()) > 1 else x.lower() for x in text)
+    codes = _codes(lower)
+    starts, ends, blank = _borders(codes)
+    line = np.searchsorted(np.flatnonzero(codes == 10), starts)
+    return _hash_pieces(codes[~blank].astype(np.uint64), ends - starts), np.flatnonzero(np.diff(line, prepend=-1))
+
+
+def _names(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The name of every run of ``PASSAGE`` words, and the place of the word group that gives it."""
+    groups = _hash_runs(words, GROUP)
+    if len(words) < PASSAGE:
+        return groups[:0], np.empty(0, np.int64)
+    at = np.lib.stride_tricks.sliding_window_view(groups, PASSAGE - GROUP + 1).argmin(axis=1)
+    at = at + np.arange(len(at))
+    return groups[at], at
+
+
+def _table(owners: dict[str, pd.Series], lists: dict[str, list[np.ndarray]]) -> pd.DataFrame:
+    """One row for each entry of ``lists``, with the columns of the row of ``owners`` that it belongs to."""
+    sizes = [len(x) for x in next(iter(lists.values()))]
+    columns = {c: np.repeat(x.to_numpy(), sizes) for c, x in owners.items()}
+    return pd.DataFrame(columns | {c: np.concatenate([np.empty(0, np.int64), *(x.astype(np.int64) for x in v)]) for c, v in lists.items()})
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 8) -> DataFrame:
+    """Words that occur earlier in the corpus: doc_id, version, at (number of the first word), n (words) and first_doc_id.
+
+    Units are all runs of ``PASSAGE`` words, also across lines, and whole lines of at least ``min_words`` words,
+    compared in lower case with white space runs as one space. The occurrence with the smallest doc_id, then text
+    version and place, stays, and so do those that overlap it. Exact copies of a row count as one.
     """
+    def names(batches):
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                name, at = _names(_word_hashes(text)[0])
+                found.append(np.unique(name[np.flatnonzero(np.diff(at, prepend=-1))], return_counts=True))
+            yield _table({"key": batch["key"]}, {"name": [x for x, _ in found], "n": [n for _, n in found]})
+
     def units(batches):
         for batch in batches:
-            rows = []
-            for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-                start = 0
-                for line in text.split("\n"):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        rows.append((hashlib.md5(" ".join(words).encode()).digest(), doc_id, version, start, start + len(line)))
-                    start += len(line) + 1
-            yield pd.DataFrame(rows, columns=["digest", "doc_id", "version", "start", "end"])
-    rows = _texts(docs).where("doc_id is not null")
-    found = staged(rows.mapInPandas(units, "digest binary, doc_id long, version long, start long, end long"), "paragraphs")
-    place = F.struct("doc_id", "version", "start")
-    firsts = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return found.join(firsts, "digest").where(place != F.col("first")).select(
-        "doc_id", "version", "start", "end", F.col("first.doc_id").alias("first_doc_id")).distinct()
+            digests, places, lengths = [], [], []
+            for text, shared in zip(batch["text"], batch["names"]):
+                words, first = _word_hashes(text)
+                sizes = np.diff(first, append=len(words))
+                lines = (sizes >= min_words) & (sizes < PASSAGE)
+                at = first[:0] if shared is None else np.flatnonzero(np.isin(_names(words)[0].view(np.int64), shared))
+                digests.append(np.r_[_hash_pieces(words, sizes)[lines], _hash_runs(words, PASSAGE)[at]])
+                places.append(np.r_[first[lines], at])
+                lengths.append(np.r_[sizes[lines], np.full(len(at), PASSAGE)])
+            yield _table({c: batch[c] for c in ("doc_id", "version")}, {"digest": digests, "at": places, "n": lengths})
+    texts = _texts(docs).where("doc_id is not null").withColumn("key", F.xxhash64("doc_id", "version"))
+    named = staged(texts.select("key", "text").mapInPandas(names, "name long, key long, n int"), "passage-names")
+    often = named.groupBy("name").agg(F.sum("n").alias("total")).where("total > 1").select("name")
+    shared = named.join(often, "name").groupBy("key").agg(F.collect_set("name").alias("names"))
+    found = staged(texts.join(shared, "key", "left").select("doc_id", "version", "text", "names").mapInPandas(
+        units, "digest long, doc_id long, version long, at int, n int"), "passages")
+    place = F.struct("doc_id", "version", "at")
+    firsts = found.groupBy("digest", "n").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version")) & (
+        F.col("at") < F.col("first.at") + F.col("n"))
+    return found.join(firsts, ["digest", "n"]).where(~overlaps).select(
+        "doc_id", "version", "at", "n", F.col("first.doc_id").alias("first_doc_id"))
+
+
+def _spans(text: str, at: np.ndarray, n: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, int]]:
+    """Character ranges of the given runs of words, without overlaps, each with the first document that holds it.
+
+    A range takes the white space after it along, or the one before it when it ends a line that it did not begin.
+    """
+    order = np.lexsort((firsts, at))
+    at, ends, firsts = at[order], (at + n)[order], firsts[order]
+    before = np.r_[0, np.maximum.accumulate(ends)[:-1]]
+    new = ends > before
+    alone = (at >= before)[new]
+    at, ends, firsts = np.maximum(at, before)[new], ends[new], firsts[new]
+    apart = np.r_[True, at[1:] != ends[:-1]]
+    changes = alone | np.r_[True, firsts[1:] != firsts[:-1]]
+    word_starts, word_ends, _ = _borders(_codes(text))
+    out = []
+    runs = np.flatnonzero(apart)
+    for a, b in zip(runs, [*runs[1:], len(at)]):
+        low, high = at[a], ends[b - 1]
+        previous = int(word_ends[low - 1]) if low else 0
+        following = int(word_starts[high]) if high < len(word_starts) else len(text)
+        line = text.rfind("\n", previous, int(word_starts[low])) + 1
+        stop = text.find("\n", int(word_ends[high - 1]), following)
+        opens, closes = not low or line > 0, stop >= 0 or high == len(word_starts)
+        start = line if opens else previous if closes else int(word_starts[low])
+        end = following if not closes else len(text) if stop < 0 else stop + int(opens)
+        pieces = a + np.flatnonzero(changes[a:b])
+        edges = [start, *word_starts[at[pieces[1:]]].tolist(), end]
+        out += zip(edges, edges[1:], firsts[pieces].tolist())
+    return out
 
 
 def cut_repeated_paragraphs(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """doc_id, text without repeated lines, and removed: the (start, end, first_doc_id) cut from the original.
+    """doc_id, text without repeated lines and passages, and removed: the ranges (starts, ends, firsts) cut from the original.
 
-    Documents with a null id are left whole.
+    ``ends`` is the first character after a range, ``firsts`` the document that holds it first. Documents with a
+    null id are left whole.
     """
-    spans = repeated_spans(docs, min_words).groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("removed"))
-    joined = _texts(docs).join(spans, ["doc_id", "version"], "left")
-    none = F.array().cast("array<struct<start:bigint,end:bigint,first_doc_id:bigint>>")
+    runs = repeated_runs(docs, min_words).groupBy("doc_id", "version").agg(
+        F.collect_set(F.struct("at", "n", "first_doc_id")).alias("runs"))
+    joined = _texts(docs).join(runs, ["doc_id", "version"], "left")
 
     def cut(batches):
         for batch in batches:
-            texts = []
-            for text, starts, ends in zip(batch["text"], batch["starts"], batch["ends"]):
-                at, kept = 0, []
-                for start, end in zip(starts, ends):
-                    kept.append(text[at:start])
-                    at = end + 1
-                texts.append("".join(kept) + text[at:])
-            yield batch.assign(text=texts)[["doc_id", "text", "starts", "ends", "firsts"]]
-    arrays = joined.withColumn("removed", F.coalesce("removed", none)).select(
-        F.col("doc_id").cast("string"), "text", F.col("removed.start").alias("starts"), F.col("removed.end").alias("ends"),
-        F.col("removed.first_doc_id").alias("firsts"))
+            rows = []
+            for doc_id, text, at, n, firsts in zip(*(batch[c] for c in ("doc_id", "text", "at", "n", "firsts"))):
+                spans = [] if at is None else _spans(text, at, n, firsts)
+                edges = [0, *(x for span in spans for x in span[:2]), len(text)]
+                kept = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                rows.append((doc_id, kept, *([span[i] for span in spans] for i in range(3))))
+            yield pd.DataFrame(rows, columns=["doc_id", "text", "starts", "ends", "firsts"])
+    arrays = joined.select(F.col("doc_id").cast("string"), "text", F.col("runs.at").alias("at"), F.col("runs.n").alias("n"),
+                           F.col("runs.first_doc_id").alias("firsts"))
     out = arrays.mapInPandas(cut, "doc_id string, text string, starts array<long>, ends array<long>, firsts array<long>")
     return out.select(F.col("doc_id").cast("long"), "text", F.arrays_zip("starts", "ends", "firsts").alias("removed"))
 
 
 def paragraph_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document or place already holds."""
+    """Every document without the lines and passages that an earlier document or place already holds."""
     return cut_repeated_paragraphs(read_corpus(spark, data_dir, "documents"))

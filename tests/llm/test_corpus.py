@@ -62,17 +62,48 @@ def test_lines_keep_only_the_first_document(docs, rows):
     assert Counter(map(tuple, repeats.drop_repeated_lines(docs).collect())) == Counter(want)
 
 
+def repeated_words(rows):
+    """Brute force: for each document, which of its words an earlier unit holds too."""
+    texts, first, drop = dict((r[0], r[1] or "") for r in rows), {}, {}
+    for doc_id in sorted(texts):
+        lines = [x.lower().split() for x in texts[doc_id].split("\n")]
+        flat, at = [w for x in lines for w in x], 0
+        units = [(i, repeats.PASSAGE) for i in range(len(flat) - repeats.PASSAGE + 1)]
+        for line in lines:
+            units += [(at, len(line))] if len(line) >= 8 else []
+            at += len(line)
+        drop[doc_id] = [False] * len(flat)
+        for i, n in sorted(units):
+            place = first.setdefault(tuple(flat[i:i + n]), (doc_id, i))
+            if place[0] != doc_id or i >= place[1] + n:
+                drop[doc_id][i:i + n] = [True] * n
+    return texts, drop
+
+
 def test_paragraph_spans_restore_the_original(docs, rows):
-    seen, texts = set(), {r[0]: r[1] or "" for r in rows}
-    for row in sorted(repeats.cut_repeated_paragraphs(docs).collect(), key=lambda r: r.doc_id):
+    texts, drop = repeated_words(rows)
+    got = repeats.cut_repeated_paragraphs(docs).collect()
+    assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
+    for row in got:
         text, at, kept = texts[row.doc_id], 0, ""
         for span in row.removed:
-            assert " ".join(text[span.starts:span.ends].lower().split()) in seen
-            kept, at = kept + text[at:span.starts], span.ends + 1
+            assert at <= span.starts < span.ends and span.firsts <= row.doc_id
+            assert " ".join(text[span.starts:span.ends].lower().split()) in " ".join(texts[span.firsts].lower().split())
+            kept, at = kept + text[at:span.starts], span.ends
         assert row.text == kept + text[at:]
-        own = {" ".join(x.lower().split()) for x in row.text.split("\n") if len(x.split()) >= 8}
-        assert not own & seen or row.doc_id == 3
-        seen |= own
+        assert row.text.split() == [w for w, d in zip(text.split(), drop[row.doc_id]) if not d]
+
+
+def test_passages_inside_lines_are_cut_to_the_word(spark):
+    rng = random.Random(8)
+    passage, short = words(rng, 60), words(rng, 24)
+    a, b = passage.split()[:35], passage.split()[35:]
+    texts = [f"one two {passage} three", f"four {passage.upper()} five\nsix", f"seven {passage}\neight", f"{passage} nine",
+             "ten " + " ".join(a) + "\n" + " ".join(b) + " eleven", f"x {short} y", f"z {short} w", "ha " * 100]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeats.cut_repeated_paragraphs(frame).collect()}
+    assert got == {0: texts[0], 1: "four five\nsix", 2: "seven\neight", 3: "nine", 4: "ten eleven", 5: texts[5], 6: texts[6],
+                   7: " ".join(["ha"] * 25)}
 
 
 def test_simhash_groups_equal_brute_force(docs, rows):
