@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamfit.llm.common import read_corpus, staged
 from streamfit.llm.decontaminate import drop_contaminated
 from streamfit.llm.mixing import mixed_documents
-from streamfit.llm.simhash import near_duplicates
+from streamfit.llm.simhash import first_of_near_duplicates
 from streamfit.llm.token_files import default_tokenizer, tokenize_documents
 from streamfit.llm.toxicity import score_toxicity
 
@@ -25,10 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; of its repeated rows, one."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group."""
+    return first_of_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -136,27 +136,52 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
+def _prints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``docs`` (doc_id, text and other columns without nulls) with fp, the fingerprint, in place of text."""
+    def prints(batches):
+        for batch in batches:
+            yield batch.drop(columns="text").assign(fp=[fingerprint(t, words_per_shingle) for t in batch["text"]])
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
+    return staged(rows.mapInPandas(prints, f"{schema}, fp long").withColumn("doc_id", F.col("doc_id").cast("long")), "simhash-prints")
+
+
+def _rooted(groups: DataFrame, max_bits: int) -> DataFrame:
+    """``groups``, one row for each fp, with the component of the fp."""
+    roots = components(link_fingerprints(groups.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return groups.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable by links.
 
     One row per input row. Null and empty texts have fingerprint zero and link like any other;
     null ids are never a component's smallest unless it has no other.
     """
-    def prints(batches):
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "fp": [fingerprint(t, words_per_shingle) for t in batch["text"]]})
-    hashed = staged(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(prints, "doc_id string, fp long")
-                    .withColumn("doc_id", F.col("doc_id").cast("long")), "simhash-prints")
+    hashed = _prints(docs.select("doc_id", "text"), words_per_shingle)
     groups = staged(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-groups")
-    roots = components(link_fingerprints(groups.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = groups.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    rooted = _rooted(groups, max_bits)
     least = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = staged(rooted.join(least, "component").select("fp", "component_id"), "simhash-classes")
     return hashed.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_of_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest doc_id, then hash of the text.
+
+    Null ids come after all others. Different texts under one doc_id, or without one, are documents of their own.
+    """
+    versions = docs.withColumn("__version", F.xxhash64("text"))
+    hashed = _prints(versions.select("doc_id", "__version", "text"), words_per_shingle)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("__version").alias("version"))
+    groups = staged(hashed.groupBy("fp").agg(F.min(place).alias("first")), "simhash-groups")
+    kept = staged(_rooted(groups, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.id", "first.version"),
+                  "simhash-kept")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("__version") == F.col("version"))
+    return versions.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__version"]).drop("__version")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, at most two differing bits."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"))

@@ -125,6 +125,15 @@ def test_simhash_groups_equal_brute_force(docs, rows):
     assert Counter(map(tuple, got)) == Counter((r[0], f"{prints[r[0]]:016x}", group[r[0]]) for r in rows)
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (words(rng, 40) for _ in range(5))
+    made = [(None, a), (None, b), (None, c), (1, c), (2, d), (2, e), (2, e), (3, d), (4, None), (None, "")]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    kept = Counter(map(tuple, simhash.first_of_near_duplicates(frame).collect()))
+    assert kept == Counter([(None, a), (None, b), (1, c), (2, d), (2, e), (4, None)])
+
+
 @pytest.mark.parametrize("bucket_rows", [4096, 3])
 def test_fingerprint_links_connect_what_brute_force_connects(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(simhash, "BUCKET_ROWS", bucket_rows)
