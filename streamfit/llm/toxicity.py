@@ -43,7 +43,7 @@ class FuzzyLexicon:
     def _close(self, nodes: dict[int, int]) -> frozenset:
         """Add the nodes reached by leaving out a letter of a term."""
         for node, edits in list(nodes.items()):
-            if edits == 0 and node:
+            if edits == 0:
                 for child in self.children[node].values():
                     nodes.setdefault(child, 1)
         return frozenset(nodes.items())
@@ -54,7 +54,7 @@ class FuzzyLexicon:
             if letter in self.children[node]:
                 child = self.children[node][letter]
                 nodes[child] = min(edits, nodes.get(child, 2))
-            if edits == 0 and node:
+            if edits == 0:
                 for other in (node, *self.children[node].values()):
                     nodes.setdefault(other, 1)
         return self._close(nodes)

@@ -215,6 +215,12 @@ def test_lexicon_matches_one_edit():
         [2, 0, 1, 1, 1, 0, 2, 0, 2, 0]
 
 
+def test_lexicon_matches_an_edited_first_letter():
+    lexicon = toxicity.FuzzyLexicon(["grumble", "oaf"])
+    assert [lexicon.match(t) for t in ("brumble", "rumble", "agrumble", "umble", "abgrumble", "af", "")] == [1, 1, 1, 0, 0, 0, 0]
+    assert toxicity.hit_counts("you $rumble and *rumble", lexicon) == (0, 2, 0, 4)
+
+
 def test_toxicity_on_held_out_ids(spark, docs):
     rng = random.Random(4)
     bad = ["grumblefoot", "snorkelhead", "wobblebrain"]
