@@ -2,7 +2,7 @@
 
 A window of m characters within k edits of a region shares at least m - q + 1 - q * k of its q-grams with it, and
 all of them lie within k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping diagonal bands;
-bands that reach the bound are verified by a banded alignment.
+bands that reach the bound within m characters of a passage are verified by alignment.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from streamfit.llm.common import read_corpus, staged
 Q = 8
 EDIT_SHARE = 0.1
 WINDOW = 100
+PIECE = 1000
 BLOCK_CHARS = 2_000_000
 TEXT_PIECE = 1 << 20
 
@@ -41,38 +42,36 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def edits_within(window: np.ndarray, region: np.ndarray, budget: int) -> int | None:
-    """Fewest edits that turn ``window`` into a part of ``region``, or None above ``budget``."""
+def fewest_edits(window: np.ndarray, region: np.ndarray) -> int:
+    """Fewest edits that turn ``window`` into a part of ``region``."""
     row, steps = np.zeros(len(region) + 1, np.int64), np.arange(len(region) + 1)
     for i, code in enumerate(window, 1):
         following = row + 1
         following[0] = i
         np.minimum(following[1:], row[:-1] + (region != code), out=following[1:])
         row = np.minimum.accumulate(following - steps) + steps
-        if row.min() > budget:
-            return None
     return int(row.min())
 
 
 class PassageIndex:
-    """The q-grams of a bounded block of passages, cut into half-overlapping windows."""
+    """The q-grams of a bounded block of passages, cut into pieces that together hold every window."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.windows: list[tuple[int, np.ndarray]] = []
+        self.pieces: list[tuple[int, np.ndarray]] = []
         for item, text in items:
             codes = _codes(normalise(text))
-            last = max(0, len(codes) - WINDOW)
-            self.windows += [(item, codes[s:s + WINDOW]) for s in sorted({*range(0, last, WINDOW // 2), last})
-                             if len(codes) >= 2 * Q]
-        grams = [_grams(w) for _, w in self.windows]
+            if len(codes) >= 2 * Q:
+                self.pieces += [(item, codes[s:s + PIECE]) for s in range(0, max(1, len(codes) - WINDOW + 1), PIECE - WINDOW + 1)]
+        grams = [_grams(p) for _, p in self.pieces]
         sizes = np.array([len(g) for g in grams], np.int64)
         every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
-        self.window = np.repeat(np.arange(len(grams)), sizes)[order]
+        self.piece = np.repeat(np.arange(len(grams)), sizes)[order]
         self.offset = (np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
-        self.budget = np.array([int(EDIT_SHARE * len(w)) for _, w in self.windows], np.int64)
-        self.bound = np.maximum(1, sizes - Q * self.budget)
+        self.window = np.array([min(WINDOW, len(p)) for _, p in self.pieces], np.int64)
+        self.budget = (EDIT_SHARE * self.window).astype(np.int64)
+        self.bound = np.maximum(1, self.window - Q + 1 - Q * self.budget)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(self.grams >> np.uint64(42)).astype(np.int64)] = True
 
@@ -92,24 +91,46 @@ class PassageIndex:
         if not total:
             return
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(total)
-        window = self.window[entry]
-        diagonal = np.repeat(at, count) - self.offset[entry] + WINDOW
-        width = self.budget[window] + 1
-        band = diagonal // width
-        span = len(codes) + 2 * WINDOW
-        keys = np.concatenate([window * span + band, window * span + np.maximum(band - 1, 0)])
-        bands, shared = np.unique(np.unique(keys * WINDOW + np.tile(self.offset[entry], 2)) // WINDOW, return_counts=True)
-        for key in bands[shared >= self.bound[bands // span]].tolist():
-            w, b = divmod(key, span)
-            item, passage = self.windows[w]
+        piece = self.piece[entry]
+        diagonal = np.repeat(at, count) - self.offset[entry] + PIECE
+        band = diagonal // (self.budget[piece] + 1)
+        span = len(codes) + 2 * PIECE
+        keys = np.concatenate([piece * span + band, piece * span + np.maximum(band - 1, 0)])
+        places = np.unique(keys * PIECE + np.tile(self.offset[entry], 2))
+        owner = places // PIECE // span
+        far = np.arange(len(places)) + self.bound[owner] - 1
+        reach = places[np.minimum(far, len(places) - 1)]
+        dense = (far < len(places)) & (reach // PIECE == places // PIECE) & (reach - places <= self.window[owner] - Q)
+        for key in np.unique(places[dense] // PIECE).tolist():
+            p, b = divmod(key, span)
+            item, passage = self.pieces[p]
             if item in found:
                 continue
-            budget = int(self.budget[w])
-            first = b * (budget + 1) - WINDOW
+            budget = int(self.budget[p])
+            first = b * (budget + 1) - PIECE
             region = codes[max(0, first - budget):max(0, first + 3 * budget + 2 + len(passage))]
-            edits = edits_within(passage, region, budget)
-            if edits is not None:
-                found[item] = (start + max(0, first), edits)
+            low, high = np.searchsorted(places, [key * PIECE, (key + 1) * PIECE])
+            hit = self._best_window(p, places[low:high] - key * PIECE, region)
+            if hit is not None:
+                found[item] = (start + max(0, first + hit[0]), hit[1])
+
+    def _best_window(self, p: int, shared: np.ndarray, region: np.ndarray) -> tuple[int, int] | None:
+        """Start and edits of a window of piece ``p`` that is in ``region`` within its budget, if there is one.
+
+        ``shared`` are the offsets of shared q-grams; windows with most of them are tried first. Moving a window by one
+        character changes its edits by one at most, so a window far above the budget rules out its neighbours.
+        """
+        passage, size, budget = self.pieces[p][1], int(self.window[p]), int(self.budget[p])
+        starts = np.arange(len(passage) - size + 1)
+        counts = np.searchsorted(shared, starts + size - Q, "right") - np.searchsorted(shared, starts)
+        counts[counts < self.bound[p]] = 0
+        while counts.any():
+            at = int(counts.argmax())
+            edits = fewest_edits(passage[at:at + size], region)
+            if edits <= budget:
+                return at, edits
+            counts[max(0, at - (edits - budget) + 1):at + edits - budget] = 0
+        return None
 
 
 def _blocks(benchmark: DataFrame):
@@ -125,7 +146,7 @@ def _blocks(benchmark: DataFrame):
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, version (hash of the text), item_id, position and edits for every passage found in ``docs``.
 
-    A passage counts when a window of 100 characters of it (or all of it, if shorter) is in the text within
+    A passage counts when any window of 100 characters of it (or all of it, if shorter) is in the text within
     a tenth of its length in edits. Passages under 16 characters, null ids of passages and null texts match nothing.
     """
     texts = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("version"), "text").where("text is not null")

@@ -250,6 +250,19 @@ def test_edited_passages_are_found_and_clean_texts_left(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40, 60), 70, 71}
 
 
+def test_every_copied_window_of_a_passage_is_found():
+    rng = random.Random(10)
+    passage = words(rng, 400)
+    index = decontaminate.PassageIndex([(1, passage)])
+    for start in range(0, len(passage) - 100, 7):
+        part = list(passage[start:start + 100].strip().ljust(100, "q"))
+        for at in range(5, 100, 12):
+            part[at] = "z"
+        found = index.find(words(rng, 50) + " " + "".join(part) + " " + words(rng, 50))
+        assert [item for item, *_ in found] == [1] and found[0][2] <= 10
+    assert index.find(words(rng, 50) + passage[200:260] + words(rng, 50)) == []
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(6)
     good, other = words(rng, 50).split(), words(rng, 50).split()
