@@ -7,7 +7,7 @@ models. Rows stay on the executors; only model parameters and metrics reach the
 
 Subpackages:
 
-- ``sources``: declared table schemas, line streams, CSV scans, accuracy-log parsing.
+- ``sources``: declared table schemas, line streams, accuracy-log parsing.
 - ``functions``: column expressions (vocabulary codes, date parts, scaling, hash split).
 - ``operators``: envelope decoding, featurization, learners, metrics, seed rows.
 - ``sinks``: partitioned metrics tables, versioned model state, tab-separated outputs.
