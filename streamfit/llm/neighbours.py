@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from streamfit.llm.common import read_corpus, staged
 
 SAMPLE_ROWS = 16_384
-PART_ROWS = 2_000
-MAX_PARTS = 256
+PART_ROWS = 400
+MAX_PARTS = 32
+RECALL = 0.93
 BLOCK_ROWS = 8_192
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` rows of largest inner product for each row of ``x``, itself excluded."""
     out = []
-    for start in range(0, len(x), 1024):
-        scores = x[start:start + 1024] @ x.T
-        scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+    for start in range(0, len(x), 128):
+        away = -(x[start:start + 128] @ x.T)
+        away[np.arange(len(away)), start + np.arange(len(away))] = np.inf
+        out.append(np.argpartition(away, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(out)
 
 
@@ -73,7 +74,7 @@ def fit_router(x: np.ndarray, label: np.ndarray, parts: int, steps: int = 300) -
     return w
 
 
-def learn_partitions(sample: np.ndarray, parts: int, recall: float = 0.97) -> tuple[np.ndarray, float, int]:
+def learn_partitions(sample: np.ndarray, parts: int, recall: float = RECALL) -> tuple[np.ndarray, float, int]:
     """Router weights, the scale of its inputs, and how many parts a query must visit for ``recall`` on the sample."""
     scale = float(np.sqrt((sample ** 2).sum(axis=1).mean()))
     x = sample / scale
@@ -89,12 +90,14 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame:
+def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20, recall: float = RECALL,
+            max_parts: int = MAX_PARTS) -> DataFrame:
     """query_id, rank, vec_id and score: the ``k`` largest inner products found for each query.
 
     Queries are the rows whose vec_id is divisible by ``query_every``. Vectors that are null, zero or hold null or
     non-finite components take no part, nor do rows without an id; exactly repeated rows count once. Equal vectors
-    are compared once: no query can need more than their ``k`` + 1 smallest ids.
+    are compared once: no query can need more than their ``k`` + 1 smallest ids. A query visits as many parts as reach
+    ``recall`` of the neighbours in the sample. More than ``max_parts`` pay off where vectors form clear clusters.
     """
     spark = vectors.sparkSession
     v = F.col("embedding")
@@ -105,11 +108,11 @@ def nearest(vectors: DataFrame, k: int = 20, query_every: int = 20) -> DataFrame
                 .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
     classes = staged(smallest, "vector-classes")
     n = classes.count()
-    parts = min(MAX_PARTS, max(1, n // PART_ROWS))
+    parts = min(max_parts, n // PART_ROWS + 1)
     weights, scale, visits = None, 1.0, 1
     if parts > 1:
         sample = classes.orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).select("embedding").toPandas()
-        weights, scale, visits = learn_partitions(_matrix(sample["embedding"]), parts)
+        weights, scale, visits = learn_partitions(_matrix(sample["embedding"]), parts, recall)
 
     def route(count: int):
         @F.pandas_udf("array<int>")
