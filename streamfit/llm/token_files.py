@@ -8,8 +8,12 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 import zlib
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +30,8 @@ PACKINGS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8)
 ESCAPE = 15
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 26
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
+KNOWN_PIECES = 200_000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +83,15 @@ class TokenFileWriter:
         self.pending, self.waiting = [], 0
         self.blocks, self.docs = [], []
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        self.docs.append((doc_id is not None, doc_id or 0, len(ids)))
-        self.pending.append(ids)
-        self.waiting += len(ids)
-        self.ids += len(ids)
-        if self.waiting >= BLOCK_IDS:
-            self._flush(False)
+    def add(self, doc_id: int | None, pieces: Iterable[np.ndarray]) -> None:
+        before = self.ids
+        for ids in pieces:
+            self.pending.append(ids)
+            self.waiting += len(ids)
+            self.ids += len(ids)
+            if self.waiting >= BLOCK_IDS:
+                self._flush(False)
+        self.docs.append((doc_id is not None, doc_id or 0, self.ids - before))
 
     def _flush(self, last: bool) -> None:
         ids = np.concatenate(self.pending) if self.pending else np.empty(0, np.uint64)
@@ -134,17 +141,40 @@ def read_token_file(source):
         yield (doc_id if known else None), pieces(count)
 
 
-def _encoded(tokenizer: Tokenizer, texts: list[str], end_id: int):
-    """Ids of each text with the end id, encoding a bounded number of characters at a time."""
-    start = 0
-    while start < len(texts):
-        stop, chars = start, 0
-        while stop < len(texts) and (stop == start or chars + len(texts[stop]) <= SLICE_CHARS):
-            chars += len(texts[stop])
-            stop += 1
-        for e in tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
-            yield np.array(e.ids + [end_id], np.uint64)
-        start = stop
+class TextEncoder:
+    """Encodes texts piece by piece and remembers the ids of frequent pieces.
+
+    Texts are cut before each space that stands between two other characters. Vocabularies that split texts into words,
+    each with the space before it, never join across such a place, so the ids equal those of the whole text.
+    """
+
+    CUT = re.compile(r"(?<=\S)(?= \S)")
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already run side by side
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of ``text`` in arrays of bounded size, unless it has very long words."""
+        start = 0
+        while start < len(text):
+            cut = self.CUT.search(text, start + SLICE_CHARS)
+            stop = cut.start() if cut else len(text)
+            pieces = self.CUT.split(text[start:stop])
+            if len(self.known) > KNOWN_PIECES:
+                self.known.clear()
+            new = list(set(pieces).difference(self.known))
+            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+            start = stop
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this process; its vocabulary is built once, not for every task."""
+    return TextEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 2) -> DataFrame:
@@ -153,18 +183,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     Null text is empty; null ids come first. Returns the manifest: file, part, seq, ids, and start,
     the number of ids in all files before it. Files of failed task attempts are not in it.
     """
+    end = np.array([end_id], "<u4")
+
     def write(batches):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        encoder = text_encoder(tokenizer_json)
         store, root = file_store(folder)
         store.create_dir(root, recursive=True)
         writer, name, seq = None, "", 0
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else 0
-            for doc_id, ids in zip(batch["doc_id"], _encoded(tokenizer, batch["text"].tolist(), end_id)):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if writer is None:
                     name = f"{uuid.uuid4().hex}.s8b"
                     writer = TokenFileWriter(store.open_output_stream(f"{root}/{name}"))
-                writer.add(None if pd.isna(doc_id) else int(doc_id), ids)
+                writer.add(None if pd.isna(doc_id) else int(doc_id), chain(encoder.ids(text), [end]))
                 if writer.ids >= FILE_IDS:
                     writer.close()
                     yield pd.DataFrame({"file": [name], "part": [part], "seq": [seq], "ids": [writer.ids]})
