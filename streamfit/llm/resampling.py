@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfit.llm.common import read_corpus, staged
-from streamfit.operators.row_index import dense_index
 
 BUCKETS = 1 << 14
 PIECE = 1 << 18
+SORTED_ROWS = 10_000
+MAX_TARGET_DOCS = 50_000
 
 
 def bucket_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +57,28 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
+def largest(rows: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` rows of largest ``key`` (a double, never null).
+
+    Ranges of keys are counted until the one that holds the k-th row is small or a single key; only that one is sorted.
+    """
+    low, high, n = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+    if k >= n or k <= 0:
+        return rows if k > 0 else rows.limit(0)
+    wanted, value = k, F.col(key)
+    inside = value <= high
+    while n > SORTED_ROWS and low < high:
+        step = (high - low) / 1000
+        counts = sorted(rows.where(inside & (value >= low)).groupBy(F.least(F.floor((value - low) / step), F.lit(999)).alias("bin"))
+                        .agg(F.count("*").alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).collect(), reverse=True)
+        for _, n, low, high in counts:
+            if n >= wanted:
+                break
+            wanted -= n
+        inside = value <= high
+    return rows.where(value > high).union(rows.where(inside & (value >= low)).orderBy(value.desc()).limit(wanted))
+
+
 def resample(docs: DataFrame, share: float = 0.5, seed: int = 11) -> DataFrame:
     """The sampled ``share`` of ``docs`` (doc_id, text, target): doc_id, log_ratio and sample_key.
 
@@ -70,13 +93,17 @@ def resample(docs: DataFrame, share: float = 0.5, seed: int = 11) -> DataFrame:
     uniform = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = staged(docs.select("doc_id", ratio("text").alias("log_ratio"), (-F.log(-F.log(uniform))).alias("noise"))
                    .select("doc_id", "log_ratio", (F.col("log_ratio") + F.col("noise")).alias("sample_key")), "resample-keys")
-    ranked = dense_index(keyed.withColumn("order", -F.col("sample_key")), "order")
-    return ranked.where(F.col("row_index") < int(share * keyed.count())).select("doc_id", "log_ratio", "sample_key")
+    return largest(keyed, "sample_key", int(share * keyed.count()))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Half of all documents, sampled to resemble those labelled as good."""
-    good = read_corpus(spark, data_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("good")).distinct()
+    """Half of all documents, sampled to resemble those labelled as good.
+
+    The target model is fitted on at most ``MAX_TARGET_DOCS`` of these, chosen by a hash of the id, so their ids fit into
+    every task and no text is moved to find them.
+    """
+    good = (read_corpus(spark, data_dir, "labels").where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("good"))
+            .distinct().orderBy(F.xxhash64("good"), "good").limit(MAX_TARGET_DOCS))
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return resample(docs.join(good, F.col("doc_id") == F.col("good"), "left").select(
+    return resample(docs.join(F.broadcast(good), F.col("doc_id") == F.col("good"), "left").select(
         "doc_id", "text", F.col("good").isNotNull().alias("target")))

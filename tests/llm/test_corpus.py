@@ -177,6 +177,20 @@ def test_token_files_hold_every_id_in_order(docs, rows, monkeypatch):
     assert sorted(map(tuple, token_files.tokenize_documents(docs, path).collect())) == want
 
 
+def test_pieces_of_a_text_have_the_ids_of_the_whole(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_CHARS", 50)
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", 40)
+    path, rng = token_files.default_tokenizer(), random.Random(8)
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.TextEncoder(f.read())
+    signs = ["it's", "a", "Été", "日本", "12", "3.5", "!?", "\n", "\t", " ", "  ", "\xa0", "\x1c", "\u2028", "<|endoftext|>", "'ll", "_", "\r\n"]
+    for _ in range(300):
+        text = "".join(rng.choice(signs) + rng.choice(["", " ", " "]) for _ in range(rng.randint(0, 80)))
+        got = [i for part in encoder.ids(text) for i in part.tolist()]
+        assert got == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_archives_round_trip(spark):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a/\r\nx", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u", big), (7, "u", "z" * 1000)]
@@ -273,6 +287,15 @@ def test_resampling_prefers_the_target(spark):
     assert set(kept) == {r.doc_id for r in resampling.resample(docs.repartition(3), 0.4).collect()}
 
 
+def test_largest_keys_equal_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "SORTED_ROWS", 5)
+    rng = random.Random(9)
+    keys = [rng.gauss(0, 1) for _ in range(700)] + [0.25] * 200 + [1e9, -1e9]
+    frame = spark.createDataFrame([(k,) for k in keys], "key double").repartition(3)
+    for k in (0, 1, 2, 50, 333, 450, len(keys) - 1, len(keys), 2000):
+        assert sorted(r.key for r in resampling.largest(frame, "key", k).collect()) == sorted(sorted(keys, reverse=True)[:k])
+
+
 @pytest.mark.parametrize("part_rows", [10_000, 300])
 def test_nearest_against_brute_force(spark, monkeypatch, part_rows):
     monkeypatch.setattr(neighbours, "PART_ROWS", part_rows)
