@@ -2,16 +2,14 @@
 
 A received line holds one or more *frames* separated by a literal separator. A frame is a JSON
 *envelope*: one object mapping record keys (row ids) to *records*, each an object of fields.
-Everything here is built from JVM expressions (``split``, ``from_json``, ``posexplode``,
-``array_sort``, ``try_cast``), so decoding runs inside whole-stage code generation without
-Python workers, and each step is a narrow transformation: a line never leaves its task.
+Frames are read by a strict JSON reader in Arrow batches, which keeps values and records as they
+were written; all further steps are JVM expressions. Each step is a narrow transformation: a line
+never leaves its task.
 
 Bad input is never dropped silently. A frame that is not exactly one JSON object whose values
 are all objects is *rejected whole* (``malformed_frame``); a record that cannot be used gets the
-first failing check as its reason (see :func:`check_records`).
-
-Numbers inside records come back as text in the JVM parser's canonical form (``-122.4500`` reads
-as ``-122.45``); values are cast to numbers afterwards, so this changes no result.
+first failing check as its reason (see :func:`check_records`). The whole records in front of the
+fault of a rejected frame can still be recovered.
 """
 
 from __future__ import annotations
@@ -26,8 +24,7 @@ from streamfit import presets
 from streamfit.functions import vocab
 from streamfit.functions.dates import parse_wall_time
 from streamfit.operators.incidents import finite
-
-ENVELOPE_TYPE = "array<map<string,map<string,string>>>"
+from streamfit.operators.json_text import read_frames
 
 # Text of a decimal number (optionally signed, with fraction and exponent), surrounding blanks allowed.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -51,42 +48,31 @@ def split_frames(lines: DataFrame, separator: str = presets.FRAME_SEPARATOR,
 
 
 def parse_frames(frames: DataFrame, frame: str = "frame") -> DataFrame:
-    """Add ``status`` (``empty``, ``accepted`` or ``malformed``) and the parsed ``envelope``.
+    """Add ``status`` (``empty``, ``accepted`` or ``malformed``) and ``records``.
 
-    The frame is parsed once, in its own projection, wrapped in ``[`` ... ``]``: the JVM parser
-    then has to reach the closing bracket right after the object, so two objects glued together,
-    a truncated object or trailing text fail the parse instead of being half-read. Blank frames
-    and ``{}`` are empty.
+    A frame is accepted when it is exactly one JSON object of objects; blank frames and ``{}`` are empty. ``records`` of a
+    malformed frame are those that are whole in front of its first fault.
     """
-    staged = frames.withColumn("__parsed", F.from_json(F.concat(F.lit("["), F.col(frame), F.lit("]")), ENVELOPE_TYPE))
-    text = F.col(frame)
-    parsed = F.col("__parsed")
-    env = parsed[0]
-    blank = text.isNull() | text.rlike(r"^\s*$")
-    shaped = text.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    values_are_objects = F.forall(F.map_values(env), lambda v: v.isNotNull())
-    bad = ~shaped | parsed.isNull() | (F.size(parsed) != 1) | env.isNull() | ~values_are_objects
-    status = (F.when(blank, F.lit("empty"))
-              .when(bad, F.lit("malformed"))
-              .when(F.size(env) == 0, F.lit("empty"))
-              .otherwise(F.lit("accepted")))
-    return (staged.withColumn("status", status)
-            .withColumn("envelope", F.when(F.col("status") == "accepted", env))
-            .drop("__parsed"))
-
-
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of each accepted frame.
-
-    ``pos`` is the record's 0-based position in its envelope, ``row_id`` its key as BIGINT (NULL
-    when the key is not an integer), ``fields`` its fields as text and ``n_fields`` their count.
-    A key repeated within an envelope gives separate records.
+    read = frames.withColumn("__read", read_frames(F.col(frame)))
+    records, accepted = F.col("__read.records"), F.col("__read.accepted")
+    blank = F.col(frame).isNull() | F.col(frame).rlike(r"^\s*$")
+    status = (F.when(blank | (accepted & (F.size(records) == 0)), F.lit("empty"))
+              .when(accepted, F.lit("accepted")).otherwise(F.lit("malformed")))
+    return read.withColumn("status", status).withColumn("records", records).drop("__read")
+
+
+def explode_records(parsed: DataFrame, status: str = "accepted") -> DataFrame:
+    """One row per record of each frame with ``status``.
+
+    ``pos`` is the record's 0-based position in its frame, ``row_id`` its key as BIGINT (NULL when the key is not an
+    integer), ``fields`` its fields as text, ``n_fields`` their count and ``raw`` its text as received. A key repeated
+    within an envelope gives separate records.
     """
-    others = [c for c in parsed.columns if c not in ("frame", "status", "envelope")]
-    rec = parsed.select(*others, F.posexplode("envelope").alias("pos", "record_key", "fields"))
-    return rec.select(*others, F.col("pos").cast("int").alias("pos"),
-                      F.col("record_key").try_cast("bigint").alias("row_id"),
-                      F.size("fields").cast("int").alias("n_fields"), "fields")
+    others = [c for c in parsed.columns if c not in ("frame", "status", "records")]
+    rec = parsed.where(F.col("status") == status).select(*others, F.posexplode("records").alias("pos", "record"))
+    return rec.select(*others, F.col("pos").cast("int").alias("pos"), F.col("record.key").try_cast("bigint").alias("row_id"),
+                      F.size("record.names").cast("int").alias("n_fields"),
+                      F.map_from_arrays("record.names", "record.values").alias("fields"), F.col("record.raw").alias("raw"))
 
 
 def decimal_value(text: Column) -> Column:
@@ -153,7 +139,7 @@ def valid_records(checked: DataFrame) -> DataFrame:
 def rejects(parsed: DataFrame, checked: DataFrame, with_text: bool = False) -> DataFrame:
     """Rejected frames (``malformed_frame``) and invalid records, with their reason.
 
-    With ``with_text`` the raw frame, or the record re-serialized as JSON, is kept in ``raw``.
+    With ``with_text`` the frame or record is kept in ``raw``, exactly as received.
     """
     frames = parsed.where(F.col("status") == "malformed").select(
         "line_id", "batch_id", F.col("frame_no").cast("int").alias("frame_no"),
@@ -161,6 +147,11 @@ def rejects(parsed: DataFrame, checked: DataFrame, with_text: bool = False) -> D
         F.lit("malformed_frame").alias("reason"), F.col("frame").alias("raw"))
     records = checked.where(F.col("reason").isNotNull()).select(
         "line_id", "batch_id", F.col("frame_no").cast("int").alias("frame_no"), "pos", "row_id", "reason",
-        F.to_json("fields").alias("raw"))
+        "raw")
     out = frames.unionByName(records)
     return out if with_text else out.drop("raw")
+
+
+def recovered_records(parsed: DataFrame, offense_codes: DataFrame, district_codes: DataFrame) -> DataFrame:
+    """Checked records that are whole in spite of a fault further on in their frame, which was rejected for it."""
+    return check_records(bind_records(explode_records(parsed, "malformed")), offense_codes, district_codes)

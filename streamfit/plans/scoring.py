@@ -16,6 +16,7 @@ from streamfit.operators.row_index import dense_index
 from streamfit.plans import labelled
 from streamfit.session import new_run_dir
 from streamfit.sinks import tsv
+from streamfit.sources.csv_files import SCORING_COLUMNS, read_csv
 from streamfit.sources.tables import read_table
 
 DEFAULT_RUN = "run-a"
@@ -72,9 +73,9 @@ WHERE (s.model IN ('nb', 'svm') AND s.layer = 0) OR (s.model = 'mlp' AND s.layer
 # Scoring rows
 
 
-def checked_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring rows with ``pddis`` and the rejection ``reason`` (ids are unique in the file)."""
-    rows = read_table(spark, data_dir, "scoring_incidents")
+def checked_scoring(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Scoring rows (by default the whole table) with ``pddis`` and the rejection ``reason``; ids are unique."""
+    rows = read_table(spark, data_dir, "scoring_incidents") if rows is None else rows
     coded = vocab.encode(rows, "pd_district", read_table(spark, data_dir, "district_codes"), "pddis")
     reason = (F.when(F.col("dates").isNull(), F.lit("null_date"))
               .when(F.col("pddis").isNull(), F.lit("unknown_district"))
@@ -217,10 +218,10 @@ def cluster_map(spark: SparkSession, data_dir: str, cells: int = CELLS) -> DataF
     return binned.groupBy("cell_x", "cell_y", "cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
-def score_all(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+def score_all(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, feats: DataFrame | None = None) -> DataFrame:
     """Every scoreable row with features, the three predicted class names and the cluster."""
     ms = saved_models(spark, data_dir, run_id)
-    feats = scoring_features(spark, data_dir)
+    feats = scoring_features(spark, data_dir) if feats is None else feats
     scored = feats.select("id", "pddis", "s0", "s1", "hour",
                           ms["mlp"].predict().alias("mlp_code"), ms["svm"].predict().alias("sgd_code"),
                           ms["nb"].predict().alias("mnb_code"), ms["kmeans"].assign().alias("cluster"))
@@ -237,21 +238,37 @@ PREDICTION_SCHEMA = ("id BIGINT, pddis INT, s0 DOUBLE, s1 DOUBLE, hour INT, mlp_
 CLUSTER_SCHEMA = "id BIGINT, cluster INT"
 
 
-def batch_score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the scoring file with the saved models of the default run and write the outputs.
+def write_scores(spark: SparkSession, data_dir: str, checked: DataFrame, job: str) -> DataFrame:
+    """Score ``checked`` rows with the saved models of the default run and write the outputs.
 
-    Writes the rejected rows with their reason, the predictions and the clusters (both as
-    tab-separated text with a header) below a new run folder, and returns the written
-    predictions and clusters read back and matched by id.
+    Rejected rows with their reason, and predictions and clusters (both as tab-separated text with a header) go below a new
+    run folder. The scored rows are written once; both texts and the result are read from there.
     """
-    out = new_run_dir(spark, "batch_score")
-    checked_scoring(spark, data_dir).where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    scored = score_all(spark, data_dir)
+    out = new_run_dir(spark, job)
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    feats = incidents.featurize_unlabelled(checked.where(F.col("reason").isNull()))
+    scored = score_all(spark, data_dir, feats=feats)
+    scored.write.parquet(f"{out}/scored")
+    scored = spark.read.schema(scored.schema).parquet(f"{out}/scored")
     tsv.write(scored.select(*PREDICTION_COLUMNS), f"{out}/predictions")
     tsv.write(scored.select("id", "cluster"), f"{out}/clusters")
-    preds = tsv.read(spark, f"{out}/predictions", PREDICTION_SCHEMA)
-    clusters = tsv.read(spark, f"{out}/clusters", CLUSTER_SCHEMA)
-    return preds.join(clusters, "id")
+    return scored
+
+
+def batch_score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the scoring table with the saved models and write rejects, predictions and clusters."""
+    return write_scores(spark, data_dir, checked_scoring(spark, data_dir), "batch_score")
+
+
+def score_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Score the unlabelled incidents of a CSV file with the saved models below ``data_dir``.
+
+    Rows that can't be read go to the quarantine with those that can't be scored, each with its reason.
+    """
+    rows = read_csv(spark, path, SCORING_COLUMNS)
+    checked = checked_scoring(spark, data_dir, rows)
+    reason = F.coalesce("problem", F.when(F.col("id").isNull(), F.lit("null_id")), "reason")
+    return write_scores(spark, data_dir, checked.withColumn("reason", reason).drop("problem"), "csv_score")
 
 
 def write_prediction_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from streamfit import presets
 from streamfit.functions import scaling
 from streamfit.operators import batches, envelopes, metrics, naive_bayes, seeds
 from streamfit.plans import labelled
-from streamfit.session import materialize
+from streamfit.session import materialize, new_run_dir
+from streamfit.sinks import tables
 from streamfit.sources.tables import read_table
 
 
@@ -79,6 +80,19 @@ def validate_incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.rejects(*decoded(spark, data_dir))
 
 
+def recover_malformed_frames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The whole records of rejected frames, with their codes or the reason why they aren't valid.
+
+    Valid ones are written to the clean table ``out`` by batch; a repeated run replaces the batches it writes.
+    """
+    parsed = envelopes.parse_frames(envelopes.split_frames(lines(spark, data_dir)))
+    found = materialize(envelopes.recovered_records(parsed, *_vocabs(spark, data_dir)))
+    tables.replace_partitions(envelopes.valid_records(found), out or new_run_dir(spark, "recovered"), ["batch_id"])
+    valid = F.col("reason").isNull()
+    return found.select("line_id", F.col("frame_no").cast("int").alias("frame_no"), "pos", "batch_id", "row_id",
+                        F.when(valid, F.col("label")).alias("label"), F.when(valid, F.col("pddis")).alias("pddis"), "reason")
+
+
 def stream_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: distinct lines, accepted frames, records and valid records."""
     ln = lines(spark, data_dir)

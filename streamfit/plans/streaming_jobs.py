@@ -20,6 +20,9 @@ from streamfit.streaming import runs
 from streamfit.streaming.trainer import deduplicated, line_stream
 
 RUN_LIMIT_SECONDS = 2000
+QUARANTINE_SCHEMA = "line_id BIGINT, frame_no INT, pos INT, row_id BIGINT, reason STRING, raw STRING, batch_id BIGINT, epoch BIGINT"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, models, run_id: str | None = None, **kw) -> tuple[str, str]:
@@ -30,11 +33,19 @@ def _run(spark: SparkSession, data_dir: str, job: str, models, run_id: str | Non
 
 
 def read_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the received lines into a Parquet table, each line once, and read it back."""
+    """Stream the received lines into a Parquet table, each line once, and read it back.
+
+    The ids of all lines seen are kept on the executors' disks, so memory doesn't grow with their number.
+    """
     base = new_run_dir(spark, "lines")
     src = line_stream(spark, "parquet", stream_path(data_dir, "incident_lines"))
-    q = (deduplicated(src).writeStream.format("parquet").option("path", f"{base}/lines")
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE)
+    try:
+        q = (deduplicated(src).writeStream.format("parquet").option("path", f"{base}/lines")
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     try:
         q.awaitTermination()
     finally:
@@ -54,12 +65,33 @@ def ingest_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"))
 
 
+def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and reason: rejected frames or records in the stream's quarantine, and one of them as received."""
+    base, run_id = _run(spark, data_dir, "rejects", models=())
+    bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{runs.run_dir(base, run_id)}/quarantine")
+    place = F.struct("line_id", "frame_no", "pos")
+    return bad.groupBy("batch_id", "reason").agg(F.count("*").alias("n"), F.min_by("raw", place).alias("example"))
+
+
 def stream_train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming naive Bayes: per batch hold-out accuracy right after the batch's update."""
     base, run_id = _run(spark, data_dir, "nb", models=("nb",))
     return runs.metrics(spark, base, run_id, "mnb")
 
 
+def train_on_text(spark: SparkSession, data_dir: str, folder: str, base: str | None = None, run_id: str = "text",
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Train naive Bayes on the text files that arrive in ``folder``; per micro-batch hold-out accuracy.
+
+    Lines need no ids: micro-batches are numbered as they arrive and equal lines all count. With the same ``base`` and
+    ``run_id`` the job goes on with the files that came since; vocabularies are read from ``data_dir``.
+    """
+    base = base or new_run_dir(spark, "text")
+    lines = line_stream(spark, "text", folder, max_files_per_trigger=files_per_batch)
+    runs.train_on_lines(spark, data_dir, base, run_id, models=("nb",), lines=lines, lines_have_ids=False)
+    return runs.metrics(spark, base, run_id, "mnb").withColumnRenamed("batch_id", "batch_no")
+
+
 def write_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming naive Bayes metrics table read back (keyed by run, model and batch)."""
     base, run_id = _run(spark, data_dir, "metrics", models=("nb",))

@@ -52,6 +52,7 @@ class TrainerConfig:
     run_dir: str
     metrics_path: str
     models: tuple[str, ...] = ("nb",)
+    lines_have_ids: bool = True
     with_seeds: bool = False
     seed_rows: DataFrame | None = None
     svm_rows_per_shard: int = 25
@@ -83,15 +84,8 @@ class StreamTrainer:
         self.process(lines, epoch_id)
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
-        lines = lines.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch_id).cast("long")))
-        arrived = [r.batch_id for r in lines.select("batch_id").distinct().collect()]
-        if not arrived:
-            return
         folder = self.cfg.run_dir
-        seen = tables.read_or_empty(self.spark, f"{folder}/received", RECEIVED_SCHEMA).where(
-            F.col("batch_id").isin(arrived) & (F.col("epoch") < epoch_id)).select("batch_id", "line_id")
-        lines = lines.dropDuplicates(["line_id"]).join(seen, ["batch_id", "line_id"], "left_anti")
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = self._new_lines(lines, epoch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             first = lines.agg(F.min("batch_id")).first()[0]
             if first is None:
@@ -121,7 +115,7 @@ class StreamTrainer:
                 "frame_no", F.lit(None).cast("int")).withColumn("pos", F.lit(None).cast("int"))
         split = batch_ops.with_holdout(feats).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if self.cfg.models == ("nb",) and self.cfg.stop_after_batches is None:
+            if self.cfg.models == ("nb",) and self.cfg.stop_after_batches is None and len(ids) > 1:
                 self._naive_bayes_all(split, last, ids[-1])
             else:
                 for b in ids:
@@ -133,6 +127,15 @@ class StreamTrainer:
         finally:
             split.unpersist()
 
+    def _new_lines(self, lines: DataFrame, epoch_id: int) -> DataFrame:
+        """The lines that no earlier micro-batch has brought, each once; lines without ids get their own."""
+        if not self.cfg.lines_have_ids:
+            return lines.withColumn("batch_id", F.lit(epoch_id).cast("long")).withColumn("line_id", F.monotonically_increasing_id())
+        arrived = [r.batch_id for r in lines.select("batch_id").distinct().collect()]
+        seen = tables.read_or_empty(self.spark, f"{self.cfg.run_dir}/received", RECEIVED_SCHEMA).where(
+            F.col("batch_id").isin(arrived) & (F.col("epoch") < epoch_id)).select("batch_id", "line_id")
+        return lines.dropDuplicates(["line_id"]).join(seen, ["batch_id", "line_id"], "left_anti")
+
     # -- naive Bayes over all new batches at once --------------------------------------------
 
     def _prior_nb(self, last: int | None) -> DataFrame | None:
@@ -256,9 +259,9 @@ def line_stream(spark: SparkSession, source: str, path: str | None = None, glob:
     """Received lines as a streaming DataFrame with the declared line schema.
 
     ``parquet``: a folder of line files (``glob`` selects file names). ``text``: a folder of
-    text files, one envelope line per row; the trainer gives each line the number of its micro-batch
-    as ``batch_id``. ``socket``: a TCP text
-    source (no replay, so no recovery guarantee).
+    text files, one envelope line per row. Such lines have no ids: the trainer gives each the number of its micro-batch as
+    ``batch_id`` and its place there as ``line_id``, so equal lines all count and a repeated micro-batch replaces its own
+    lines. ``socket``: a TCP text source (no replay, so no recovery guarantee).
     """
     if source == "parquet":
         reader = spark.readStream.schema(SCHEMAS["incident_lines"])
@@ -276,8 +279,7 @@ def line_stream(spark: SparkSession, source: str, path: str | None = None, glob:
         raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
     else:
         raise ValueError(f"unknown line source {source}")
-    return raw.select(F.xxhash64("value", F.current_timestamp()).alias("line_id"),
-                      F.lit(None).cast("long").alias("batch_id"),
+    return raw.select(F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("long").alias("batch_id"),
                       F.current_timestamp().cast("timestamp_ntz").alias("received_at"), "value")
 
 

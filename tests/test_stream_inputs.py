@@ -11,6 +11,7 @@ from streamfit.plans import labelled, streaming_jobs
 from streamfit.session import new_run_dir
 from streamfit.sinks.model_store import ModelStore
 from streamfit.sources.tables import SCHEMAS, read_table
+from streamfit.streaming import runs
 from streamfit.streaming.trainer import StreamTrainer, TrainerConfig, line_stream, start
 
 # A made-up record in the form of a received line.
@@ -44,13 +45,28 @@ def test_ingest_without_rejects(spark, folder):
 def test_text_lines_get_the_batch_of_their_trigger(spark, folder):
     base = new_run_dir(spark, "text")
     spark.createDataFrame([(LINE % i,) for i in range(20)], "value string").coalesce(1).write.text(f"{base}/in")
-    cfg = TrainerConfig(run_id="t", run_dir=f"{base}/run", metrics_path=f"{base}/metrics", models=())
+    cfg = TrainerConfig(run_id="t", run_dir=f"{base}/run", metrics_path=f"{base}/metrics", models=(), lines_have_ids=False)
     trainer = StreamTrainer(spark, read_table(spark, folder, "offense_codes"), read_table(spark, folder, "district_codes"), cfg)
     query = start(line_stream(spark, "text", f"{base}/in"), trainer, f"{base}/checkpoint")
     query.awaitTermination()
     assert [(r.batch_id, r["count"]) for r in spark.read.parquet(f"{base}/run/clean").groupBy("batch_id").count().collect()] == [(0, 20)]
 
 
+def test_equal_text_lines_all_count_also_over_a_restart(spark, folder):
+    base = new_run_dir(spark, "repeats")
+    texts = [[LINE % 1] * 6 + [LINE % 2] * 5, ["", "no record"], [LINE % 1] * 4 + [LINE % 3 + "\r" + LINE % 3]]
+    for i, lines in enumerate(texts):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").text(f"{base}/in")
+        got = streaming_jobs.train_on_text(spark, folder, f"{base}/in", f"{base}/out")
+        again = streaming_jobs.train_on_text(spark, folder, f"{base}/in", f"{base}/out")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, again.collect()))
+    held = {r.batch_no: r.n_val for r in got.collect()}
+    learned = runs.final_naive_bayes_state(spark, f"{base}/out", "text").agg(F.sum("n_c")).first()[0]
+    clean = spark.read.parquet(f"{base}/out/runs/text/clean").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in clean} == {0: 11, 2: 6} and set(held) == {0, 2}
+    assert learned + sum(held.values()) == 17
+
+
 def test_correlation_of_a_constant_feature_is_null(spark, small_dir, tmp_path):
     rows = read_table(spark, small_dir, "incidents").where("year(dates) = 2013")
     rows.write.parquet(f"{tmp_path}/incidents.parquet")
