@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamfit.plans import stream_tables
 from streamfit.session import new_run_dir
 from streamfit.sinks import tables
-from streamfit.sinks.model_store import STATE_SCHEMA
+from streamfit.sinks.model_store import ModelStore
 from streamfit.sources.tables import SCHEMAS, stream_path
 from streamfit.streaming import runs
 from streamfit.streaming.trainer import deduplicated, line_stream
@@ -101,7 +101,7 @@ def write_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned naive Bayes states written by the stream job, read back."""
     base, run_id = _run(spark, data_dir, "state", models=("nb",))
-    state = spark.read.schema(STATE_SCHEMA).parquet(f"{runs.run_dir(base, run_id)}/state")
+    state = ModelStore(spark, runs.run_dir(base, run_id), run_id).committed()
     return state.select("run_id", "model", "version", "layer", "unit", "weights", "bias", "weight")
 
 
@@ -154,8 +154,14 @@ def mlp_train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_stream_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """k-means centres and weights after each batch, read from the run's versioned state."""
+    """k-means centres and weights after each batch, read from the run's centroid table."""
     base, run_id = _run(spark, data_dir, "kmeans", models=("kmeans",))
-    state = spark.read.schema(STATE_SCHEMA).parquet(f"{runs.run_dir(base, run_id)}/state").where(F.col("model") == "kmeans")
-    return state.select(F.col("version").alias("batch_id"), F.col("unit").alias("cluster"),
-                        F.col("weights").alias("centre"), "weight")
+    return tables.read_centroids(spark, f"{base}/metrics", run_id)
+
+
+def model_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and model: hold-out accuracy by the model as earlier batches left it, and after the batch's update."""
+    base, run_id = _run(spark, data_dir, "drift", models=("nb", "svm", "mlp"), compare_previous=True)
+    drift = tables.read_drift(spark, f"{base}/metrics", run_id)
+    share = {when: F.when(F.col("n_val") > 0, F.col(f"n_{when}") / F.col("n_val")) for when in ("before", "after")}
+    return drift.select("*", *[c.alias(f"accuracy_{when}") for when, c in share.items()], (share["after"] - share["before"]).alias("change"))

@@ -52,3 +52,27 @@ def read_metrics(spark: SparkSession, path: str, run_id: str | None = None, mode
     if model is not None:
         m = m.where(F.col("model") == model)
     return m.select("run_id", "model", "batch_id", "n_val", "n_correct", "accuracy")
+
+
+CENTROID_SCHEMA = "cluster INT, centre ARRAY<DOUBLE>, weight DOUBLE, run_id STRING, batch_id BIGINT"
+DRIFT_SCHEMA = "n_val BIGINT, n_before BIGINT, n_after BIGINT, run_id STRING, model STRING, batch_id BIGINT"
+
+
+def write_centroids(centroids: DataFrame, metrics_path: str) -> None:
+    """The k-means centres after a batch, in a table beside the metrics; one partition per run and batch."""
+    replace_partitions(centroids, f"{metrics_path}-centroids", ("run_id", "batch_id"))
+
+
+def read_centroids(spark: SparkSession, metrics_path: str, run_id: str) -> DataFrame:
+    centroids = read_or_empty(spark, f"{metrics_path}-centroids", CENTROID_SCHEMA)
+    return centroids.where(F.col("run_id") == run_id).select("batch_id", "cluster", "centre", "weight")
+
+
+def write_drift(drift: DataFrame, metrics_path: str) -> None:
+    """Correct predictions before and after a batch's update, in a table beside the metrics."""
+    replace_partitions(drift, f"{metrics_path}-drift", METRICS_KEYS)
+
+
+def read_drift(spark: SparkSession, metrics_path: str, run_id: str) -> DataFrame:
+    drift = read_or_empty(spark, f"{metrics_path}-drift", DRIFT_SCHEMA)
+    return drift.where(F.col("run_id") == run_id).select("batch_id", "model", "n_val", "n_before", "n_after")

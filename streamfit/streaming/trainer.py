@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfit import presets
@@ -53,6 +53,7 @@ class TrainerConfig:
     metrics_path: str
     models: tuple[str, ...] = ("nb",)
     lines_have_ids: bool = True
+    compare_previous: bool = False
     with_seeds: bool = False
     seed_rows: DataFrame | None = None
     svm_rows_per_shard: int = 25
@@ -116,7 +117,7 @@ class StreamTrainer:
         split = batch_ops.with_holdout(feats).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.cfg.models == ("nb",) and self.cfg.stop_after_batches is None and len(ids) > 1:
-                self._naive_bayes_all(split, last, ids[-1])
+                self._naive_bayes_all(split, last, ids)
             else:
                 for b in ids:
                     self._one_batch(split.where(F.col("batch_id") == b), b, last)
@@ -145,7 +146,7 @@ class StreamTrainer:
         return rows.select(F.col("unit").alias("label"), F.col("weight").alias("n_c"),
                            *[F.col("weights")[i].alias(s) for i, s in enumerate(naive_bayes.sum_columns(presets.NB_FEATURES))])
 
-    def _naive_bayes_all(self, split: DataFrame, last: int | None, newest: int) -> None:
+    def _naive_bayes_all(self, split: DataFrame, last: int | None, ids: list[int]) -> None:
         state, scored = batch_ops.naive_bayes_replay(split, self._prior_nb(last), -1 if last is None else last)
         acc = batch_ops_accuracy(scored, split)
         tables.write_metrics(acc.withColumn("run_id", F.lit(self.cfg.run_id)).withColumn("model", F.lit("mnb")),
@@ -154,7 +155,7 @@ class StreamTrainer:
         rows = state.select(F.lit("nb").alias("model"), F.lit(0).alias("layer"), F.col("label").cast("int").alias("unit"),
                             F.array(*[F.col(s) for s in sums]).alias("weights"), F.lit(None).cast("double").alias("bias"),
                             F.col("n_c").cast("double").alias("weight"), F.col("batch_id").alias("version"))
-        self.store.commit(rows, self.epoch, newest)
+        self.store.commit(rows, self.epoch, ids)
 
     # -- all models, one batch after another --------------------------------------------------
 
@@ -186,6 +187,37 @@ class StreamTrainer:
                         if by_model.get("kmeans") else None)
         return st
 
+    def _svm(self, st: dict) -> models.LinearModel:
+        c, d = len(self.labels), len(presets.SVM_FEATURES)
+        return models.LinearModel(self.labels, st["svm"][:c * d].reshape(c, d), st["svm"][c * d:])
+
+    def _predictors(self, st: dict) -> dict[str, Column]:
+        """The class each learner predicts as it stands; a learner that has seen no training record is left out."""
+        found = {}
+        labels = sorted(c for c, (n, _) in st["nb"].items() if n > 0)
+        if "nb" in self.cfg.models and labels:
+            found["mnb"] = naive_bayes.NaiveBayesModel(labels, *([st["nb"][c][i] for c in labels] for i in (0, 1))).predict()
+        if "svm" in self.cfg.models and st["svm"].any():
+            found["sgd"] = self._svm(st).predict()
+        if "mlp" in self.cfg.models and st["mlp"].t > 0:
+            s = st["mlp"]
+            found["mlp"] = models.NetworkModel(self.labels, s.w1, s.b1, s.w2, s.b2).predict()
+        return found
+
+    def _evaluate(self, hold: DataFrame, b: int, names: list[str], before: dict[str, Column], after: dict[str, Column]) -> None:
+        """Write how many hold-out rows each model predicts correctly after the batch and, on request, before it."""
+        scored = {f"{name}_after": p for name, p in after.items()}
+        if self.cfg.compare_previous:
+            scored |= {f"{name}_before": p for name, p in before.items()}
+        agg = hold.agg(F.count(F.lit(1)).alias("n"), *[F.count(F.when(p == F.col("label"), 1)).alias(k) for k, p in scored.items()])
+        counts = agg.first().asDict()
+        n, key = int(counts["n"]), lambda name: (self.cfg.run_id, name, int(b))
+        rows = [(n, counts.get(f"{name}_after", 0), counts.get(f"{name}_after", 0) / n if n else None, *key(name)) for name in names]
+        tables.write_metrics(self.spark.createDataFrame(rows, tables.METRICS_SCHEMA), self.cfg.metrics_path)
+        if self.cfg.compare_previous:
+            rows = [(n, counts.get(f"{name}_before"), counts.get(f"{name}_after", 0), *key(name)) for name in names]
+            tables.write_drift(self.spark.createDataFrame(rows, tables.DRIFT_SCHEMA), self.cfg.metrics_path)
+
     def _one_batch(self, rows: DataFrame, b: int, last: int | None) -> None:
         st = self._load_learners(last)
         train = rows.where(~F.col("holdout"))
@@ -193,31 +225,29 @@ class StreamTrainer:
         n_train = train.count()
         order = ("row_id", "line_id", "frame_no", "pos")
         metrics, params = [], []
+        before = self._predictors(st) if self.cfg.compare_previous else {}
         if "nb" in self.cfg.models:
             for r in naive_bayes.fit_state(train).collect():
                 n0, s0 = st["nb"].get(int(r["label"]), (0.0, [0.0] * 4))
                 add = [float(r[s]) for s in naive_bayes.sum_columns(presets.NB_FEATURES)]
                 st["nb"][int(r["label"])] = (n0 + float(r["n_c"]), [a + c for a, c in zip(s0, add)])
             labels = sorted(st["nb"])
-            nb = naive_bayes.NaiveBayesModel(labels, [st["nb"][c][0] for c in labels], [st["nb"][c][1] for c in labels])
-            metrics.append(("mnb", nb.predict()))
+            metrics.append("mnb")
             params += [("nb", 0, c, st["nb"][c][1], None, st["nb"][c][0]) for c in labels]
         if "svm" in self.cfg.models:
             step = sgd.svm_step(self.labels, len(presets.SVM_FEATURES))
             st["svm"], _ = sgd.sharded_pass(train, presets.SVM_FEATURES, "label", order, st["svm"], step, n_train,
                                             self.cfg.svm_rows_per_shard)
-            c, d = len(self.labels), len(presets.SVM_FEATURES)
-            lm = models.LinearModel(self.labels, st["svm"][:c * d].reshape(c, d), st["svm"][c * d:])
-            metrics.append(("sgd", lm.predict()))
+            lm = self._svm(st)
+            metrics.append("sgd")
             params += [("svm", *r) for r in lm.to_rows()]
         if "mlp" in self.cfg.models:
             step = sgd.network_step(self.labels, len(presets.MLP_FEATURES), presets.MLP_HIDDEN)
             flat, _ = sgd.sharded_pass(train, presets.MLP_FEATURES, "label", order, st["mlp"].flat(), step, n_train,
                                        self.cfg.mlp_rows_per_shard)
             s = sgd.NetworkState.from_flat(flat, len(presets.MLP_FEATURES), presets.MLP_HIDDEN, len(self.labels))
-            st["mlp"] = s
-            nm = models.NetworkModel(self.labels, s.w1, s.b1, s.w2, s.b2)
-            metrics.append(("mlp", nm.predict()))
+            st["mlp"], nm = s, models.NetworkModel(self.labels, s.w1, s.b1, s.w2, s.b2)
+            metrics.append("mlp")
             params += [("mlp", *r) for r in nm.to_rows()]
             params.append(("mlp_adam", 0, 0, [float(v) for v in s.flat()], None, float(s.t)))
         if "kmeans" in self.cfg.models:
@@ -227,18 +257,17 @@ class StreamTrainer:
             if n_train:
                 st["kmeans"], _ = kmeans.update(train, st["kmeans"])
         if st["kmeans"] is not None:
-            params += [("kmeans", *r) for r in st["kmeans"].to_rows()]
+            rows = st["kmeans"].to_rows()
+            params += [("kmeans", *r) for r in rows]
+            centres = [(cluster, centre, weight, self.cfg.run_id, int(b)) for _, cluster, centre, _, weight in rows]
+            tables.write_centroids(self.spark.createDataFrame(centres, tables.CENTROID_SCHEMA), self.cfg.metrics_path)
         if metrics:
-            agg = hold.agg(F.count(F.lit(1)).alias("n"),
-                           *[F.count(F.when(p == F.col("label"), 1)).alias(name) for name, p in metrics]).first()
-            data = [(int(agg["n"]), int(agg[name]), (agg[name] / agg["n"]) if agg["n"] else None,
-                     self.cfg.run_id, name, int(b)) for name, _ in metrics]
-            tables.write_metrics(self.spark.createDataFrame(data, tables.METRICS_SCHEMA), self.cfg.metrics_path)
+            self._evaluate(hold, b, metrics, before, self._predictors(st))
         state_rows = self.spark.createDataFrame(
             [(m, int(layer), int(unit), [float(v) for v in w], bias, weight, int(b))
              for m, layer, unit, w, bias, weight in params],
             "model STRING, layer INT, unit INT, weights ARRAY<DOUBLE>, bias DOUBLE, weight DOUBLE, version BIGINT")
-        self.store.commit(state_rows, self.epoch, b)
+        self.store.commit(state_rows, self.epoch, [b])
         st["version"] = b
 
 

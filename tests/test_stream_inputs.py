@@ -87,7 +87,7 @@ def test_batches_spread_over_triggers_are_learned_whole(spark, small_dir):
     query = start(line_stream(spark, "parquet", f"{base}/in", max_files_per_trigger=1), trainer, f"{base}/checkpoint")
     query.awaitTermination()
     assert query.lastProgress["batchId"] >= 1
-    state = spark.read.parquet(f"{base}/run/state").groupBy("version").agg(F.sum("weight").alias("n")).collect()
+    state = ModelStore(spark, f"{base}/run", "s").committed().groupBy("version").agg(F.sum("weight").alias("n")).collect()
     learned = {r.version: r.n for r in state}
     held = {r.batch_id: r.n_val for r in spark.read.parquet(f"{base}/metrics").collect()}
     assert [learned[b] + sum(held[e] for e in range(b + 1)) for b in range(3)] == [20, 30, 32]
@@ -97,7 +97,12 @@ def test_state_without_a_commit_is_not_resumed_from(spark):
     store = ModelStore(spark, new_run_dir(spark, "store"), "r")
     row = "select 'nb' as model, 0 as layer, 1 as unit, array(1D) as weights, cast(null as double) as bias, 1D as weight, {}L as version"
     assert store.resume_after(0, 0) is None
-    store.commit(spark.sql(row.format(3)), epoch=0, newest=3)
-    spark.sql(row.format(9)).write.parquet(f"{store.path}/version=9")
-    assert store.resume_after(1, 10) == 3 and store.resume_after(1, 3) is None and store.resume_after(0, 0) == 3
-    assert [r.unit for r in store.load(3)] == [1]
+    store.commit(spark.sql(row.format(3)), epoch=0, versions=[3])
+    store.commit(spark.sql(row.format(4)), epoch=1, versions=[4])
+    # A micro-batch that learns version 4 again and goes on to 9, cut off before its commit.
+    for version in (4, 9):
+        spark.sql(row.format(version)).withColumn("unit", F.lit(2)).write.parquet(f"{store.path}/epoch=2/version={version}")
+    assert store.resume_after(2, 10) == 4 and store.resume_after(2, 4) == 3 and store.resume_after(2, 3) is None
+    assert store.resume_after(0, 0) == 3
+    assert [r.unit for r in store.load(4)] == [1] and store.load(9) == []
+    assert sorted((r.version, r.unit) for r in store.committed().collect()) == [(3, 1), (4, 1)]
