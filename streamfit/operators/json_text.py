@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from typing import NamedTuple
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
@@ -30,7 +32,17 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-_READER = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_refuse)
+class _Reader(json.JSONDecoder):
+    """Strict decoder that keeps numbers as text; a task builds its own."""
+
+    def __init__(self):
+        super().__init__(parse_float=str, parse_int=str, parse_constant=_refuse)
+
+    def __reduce__(self):
+        return _Reader, ()
+
+
+_READER = _Reader()
 
 
 def _value_end(text: str, at: int) -> int | None:
@@ -111,3 +123,7 @@ def read_frames(frames: pd.Series) -> pd.DataFrame:
         accepted.append(whole and count == 1 and len(inner) == len(found))
         records.append([_record(text, m) for m in inner])
     return pd.DataFrame({"accepted": accepted, "records": records})
+
+
+# Tasks get this module by value, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

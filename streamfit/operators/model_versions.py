@@ -7,10 +7,13 @@ same block. Only counts leave a task, so the work on the rows' side stays one pa
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,46 +25,61 @@ MAX_ROWS = 1_000_000
 BLOCK_SCORES = 1 << 22
 
 
+@dataclass
 class Versions:
-    """Saved classifiers by (run_id, model, version), ready to count correct predictions."""
-
-    def __init__(self, saved: dict[tuple[str, str, int], list]):
-        self.keys = sorted(saved)
-        linear, self.networks = [], []
-        for i, key in enumerate(self.keys):
-            rows = sorted(saved[key], key=lambda r: (r["layer"], r["unit"]))
-            if key[1] == "mlp":
-                self.networks.append((i, models.NetworkModel.from_rows(rows)))
-            elif key[1] == "svm":
-                m = models.LinearModel.from_rows(rows)
-                linear.append((i, list(zip(m.labels, m.bias, m.weights))))
-            else:
-                linear.append((i, models.naive_bayes_from_rows(rows).log_parameters()))
-        self.linear = np.array([i for i, _ in linear], np.int64)
-        self.labels = np.array(sorted({c for _, classes in linear for c, _, _ in classes}), np.int64)
-        self.weights = np.zeros((len(linear), len(self.labels), len(presets.NB_FEATURES)))
-        self.bias = np.full((len(linear), len(self.labels)), -np.inf)
-        for v, (_, classes) in enumerate(linear):
-            for label, bias, weights in classes:
-                c = np.searchsorted(self.labels, label)
-                self.bias[v, c], self.weights[v, c] = bias, weights
+    """Saved classifiers by (run_id, model, version), ready to count correct predictions.
+
+    Linear version ``linear[v]`` gives class ``labels[c]`` the score ``weights[v, c] . x + bias[v, c]``, or minus infinity
+    where it lacks the class. ``networks`` are pairs of a place in ``keys`` and a model that reads the columns ``inputs``.
+    """
+
+    keys: list[tuple[str, str, int]]
+    linear: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
+    networks: list[tuple[int, models.NetworkModel]]
+    inputs: list[int]
+    block_scores: int
 
     def correct(self, x: np.ndarray, label: np.ndarray) -> np.ndarray:
         """How many rows of ``x`` (in the order of the naive Bayes features) each version predicts as ``label``."""
         counts = np.zeros(len(self.keys), np.int64)
         flat = self.weights.reshape(-1, self.weights.shape[-1]).T
-        step = max(1, BLOCK_SCORES // max(1, self.bias.size))
+        step = max(1, self.block_scores // max(1, self.bias.size))
         for start in range(0, len(x) if self.bias.size else 0, step):
             scores = (x[start:start + step] @ flat).reshape(-1, *self.bias.shape) + self.bias
             best = scores.argmax(axis=2)
             hit = (self.labels[best] == label[start:start + step, None]) & np.isfinite(scores.max(axis=2))
             counts[self.linear] += hit.sum(axis=0)
-        inputs = [presets.NB_FEATURES.index(f) for f in presets.MLP_FEATURES]
         for i, network in self.networks:
-            counts[i] = (network.predict_numpy(x[:, inputs]) == label).sum() if len(x) else 0
+            counts[i] = (network.predict_numpy(x[:, self.inputs]) == label).sum() if len(x) else 0
         return counts
 
 
+def stack_versions(saved: dict[tuple[str, str, int], list]) -> Versions:
+    """Stack the parameter rows of each saved classifier."""
+    keys, linear, networks = sorted(saved), [], []
+    for i, key in enumerate(keys):
+        rows = sorted(saved[key], key=lambda r: (r["layer"], r["unit"]))
+        if key[1] == "mlp":
+            networks.append((i, models.NetworkModel.from_rows(rows)))
+        elif key[1] == "svm":
+            m = models.LinearModel.from_rows(rows)
+            linear.append((i, list(zip(m.labels, m.bias, m.weights))))
+        else:
+            linear.append((i, models.naive_bayes_from_rows(rows).log_parameters()))
+    labels = np.array(sorted({c for _, classes in linear for c, _, _ in classes}), np.int64)
+    weights = np.zeros((len(linear), len(labels), len(presets.NB_FEATURES)))
+    bias = np.full((len(linear), len(labels)), -np.inf)
+    for v, (_, classes) in enumerate(linear):
+        for label, b, w in classes:
+            c = np.searchsorted(labels, label)
+            bias[v, c], weights[v, c] = b, w
+    return Versions(keys, np.array([i for i, _ in linear], np.int64), labels, weights, bias, networks,
+                    [presets.NB_FEATURES.index(f) for f in presets.MLP_FEATURES], BLOCK_SCORES)
+
+
 def load_versions(states: DataFrame) -> Versions:
     """All classifier versions of a saved-model table, after a check of its size."""
     wanted = states.where(F.col("model").isin(*CLASSIFIERS))
@@ -71,16 +89,18 @@ def load_versions(states: DataFrame) -> Versions:
     saved = defaultdict(list)
     for r in rows:
         saved[r["run_id"], r["model"], int(r["version"])].append(r)
-    return Versions(saved)
+    return stack_versions(saved)
 
 
 def count_correct(features: DataFrame, versions: Versions) -> DataFrame:
     """``run_id, model, version, n, n_correct`` for every version over the rows of ``features``."""
+    columns = list(presets.NB_FEATURES)
+
     def count(batches):
         n, correct = 0, np.zeros(len(versions.keys), np.int64)
         for batch in batches:
             n += len(batch)
-            correct += versions.correct(batch[list(presets.NB_FEATURES)].to_numpy(float), batch["label"].to_numpy())
+            correct += versions.correct(batch[columns].to_numpy(float), batch["label"].to_numpy())
         yield pd.DataFrame({"i": np.arange(len(correct)), "n": n, "n_correct": correct})
     found = (features.select(*presets.NB_FEATURES, "label").mapInPandas(count, "i int, n long, n_correct long")
              .groupBy("i").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct")))
@@ -88,3 +108,7 @@ def count_correct(features: DataFrame, versions: Versions) -> DataFrame:
                                                   "i int, run_id string, model string, version long")
     return names.join(found, "i", "left").select("run_id", "model", "version", F.coalesce("n", F.lit(0)).alias("n"),
                                                  F.coalesce("n_correct", F.lit(0)).alias("n_correct"))
+
+
+# Tasks get this module by value, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
