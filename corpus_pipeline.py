@@ -7,9 +7,8 @@ stage's result as Parquet in the shared folder, so a lost executor only repeats
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from streamfit.llm.common import read_corpus, staged
+from streamfit.llm.common import read_corpus, staged, whole_rows
 from streamfit.llm.decontaminate import drop_contaminated
 from streamfit.llm.mixing import mixed_documents
 from streamfit.llm.simhash import first_of_near_duplicates
@@ -19,8 +18,7 @@ from streamfit.llm.toxicity import score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = score_toxicity(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"),
-                            read_corpus(spark, data_dir, "labels"))
+    scored = score_toxicity(whole_rows(docs, "doc_id", "text"), read_corpus(spark, data_dir, "labels"))
     return scored.where("predicted = 0").select("row.*")
 
 

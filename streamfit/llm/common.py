@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamfit.session import new_run_dir
 
@@ -13,6 +14,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def whole_rows(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``docs`` beside ``row``, which holds the whole row, so no other column name can get in the way."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back, so later steps start from files."""
     path = new_run_dir(df.sparkSession, job)

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfit.llm.common import read_corpus, staged
+from streamfit.llm.common import read_corpus, staged, whole_rows
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -166,10 +166,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of ``benchmark``."""
-    hits = staged(find_passages(docs, benchmark).select(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).distinct(),
+    hits = staged(find_passages(docs, benchmark).select(F.col("doc_id").alias("hit_id"), F.col("version").alias("hit_version")).distinct(),
                   "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version"))
-    return docs.join(hits, same, "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("version") == F.col("hit_version"))
+    return whole_rows(docs, "doc_id", F.xxhash64("text").alias("version")).join(hits, same, "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

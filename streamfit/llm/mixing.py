@@ -91,6 +91,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 7) -
 
     A document's size is its number of words split at ASCII white space; null text has none. Equal runs give equal
     copies. Rows need not have distinct doc_ids; ties are broken by a hash of the text.
+    Exactly repeated rows are taken together and count with all their words.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     sized = docs.select(row, F.col("source").alias("source"), F.col("doc_id").alias("doc_id"),
@@ -104,7 +105,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 7) -
             .drop(targets["source"]).withColumn("expected", expected)
             .withColumn("whole", F.floor("expected")).withColumn("chance", F.col("expected") - F.col("whole")))
     left = rows.groupBy("source", "doc_id", "tie").agg(
-        F.max("size").alias("size"), F.max("chance").alias("chance"), F.max("n_docs").alias("n"))
+        F.sum("size").alias("size"), F.max("chance").alias("chance"), F.max("n_docs").alias("n"))
     schema = "source string, doc_id long, tie long, size long, chance double, n long"
     settled = None
     while True:

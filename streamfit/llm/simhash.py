@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfit.llm.common import read_corpus, staged
+from streamfit.llm.common import read_corpus, staged, whole_rows
 from streamfit.llm.components import components
 
 BUCKET_ROWS = 4096
@@ -172,14 +172,14 @@ def first_of_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bi
 
     Null ids come after all others. Different texts under one doc_id, or without one, are documents of their own.
     """
-    versions = docs.withColumn("__version", F.xxhash64("text"))
-    hashed = _prints(versions.select("doc_id", "__version", "text"), words_per_shingle)
-    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("__version").alias("version"))
+    versions = whole_rows(docs, "doc_id", "text", F.xxhash64("text").alias("version"))
+    hashed = _prints(versions.select("doc_id", "version", "text"), words_per_shingle)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), "version")
     groups = staged(hashed.groupBy("fp").agg(F.min(place).alias("first")), "simhash-groups")
-    kept = staged(_rooted(groups, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.id", "first.version"),
-                  "simhash-kept")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("__version") == F.col("version"))
-    return versions.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__version"]).drop("__version")
+    kept = staged(_rooted(groups, max_bits).groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.id").alias("kept_id"), F.col("first.version").alias("kept_version")), "simhash-kept")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("version") == F.col("kept_version"))
+    return versions.drop("text").join(kept, same, "left_semi").dropDuplicates(["doc_id", "version"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
