@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 MAX_BATCHES = 1_000_000
 
 
-def batch_ids(split: DataFrame, batch: str = "batch_id") -> list[int]:
-    """Batch ids present in ``split``, ascending."""
-    rows = split.select(batch).distinct().limit(MAX_BATCHES + 1).collect()
-    if len(rows) > MAX_BATCHES:
-        raise ValueError(f"more than {MAX_BATCHES} batches")
-    return sorted(int(r[batch]) for r in rows)
-
-
 def side_counts(split: DataFrame, batch: str = "batch_id") -> dict[int, tuple[int, int]]:
     """``{batch: (training rows, hold-out rows)}`` in one aggregation."""
     rows = split.groupBy(batch).agg(F.count(F.when(~F.col("holdout"), 1)).alias("t"),

@@ -35,19 +35,6 @@ def feature_slots(spark: SparkSession, names: Sequence[str], width: int = preset
     return slots
 
 
-def hashed_vector(df: DataFrame, features: Sequence[str] = presets.HASHED_FEATURES,
-                  names: Mapping[str, str] = HASHED_NAMES, width: int = presets.HASH_WIDTH,
-                  output: str = "features") -> DataFrame:
-    """Add the sparse hashed vector column ``output`` (zeros are not stored in a vector)."""
-    renamed = df
-    for f in features:
-        if names.get(f, f) != f:
-            renamed = renamed.withColumn(names[f], F.col(f))
-    hasher = FeatureHasher(inputCols=[names.get(f, f) for f in features], outputCol=output, numFeatures=width)
-    out = hasher.transform(renamed)
-    return out.drop(*[names[f] for f in features if names.get(f, f) != f])
-
-
 def hashed_entries(df: DataFrame, keys: Sequence[str], slots: Mapping[str, int],
                    features: Sequence[str] = presets.HASHED_FEATURES,
                    names: Mapping[str, str] = HASHED_NAMES) -> DataFrame:

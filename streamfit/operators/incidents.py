@@ -44,30 +44,6 @@ def check_labelled(incidents: DataFrame, offense_codes: DataFrame, district_code
     return rows.withColumn("reason", reason)
 
 
-def check_unlabelled(scoring: DataFrame, district_codes: DataFrame, key: str = "id") -> DataFrame:
-    """Scoring rows once per ``key`` with ``pddis`` and ``reason``.
-
-    ``reason`` is NULL for a scoreable row, else ``null_date``, ``unknown_district`` or
-    ``bad_coordinate``, the first that fails.
-    """
-    rows = once_per_key(scoring, key)
-    rows = vocab.encode(rows, "pd_district", district_codes, "pddis")
-    reason = (F.when(F.col("dates").isNull(), F.lit("null_date"))
-              .when(F.col("pddis").isNull(), F.lit("unknown_district"))
-              .when(~(finite(F.col("x")) & finite(F.col("y"))), F.lit("bad_coordinate")))
-    return rows.withColumn("reason", reason)
-
-
-def valid_labelled(incidents: DataFrame, offense_codes: DataFrame, district_codes: DataFrame) -> DataFrame:
-    """Usable labelled incidents, one per ``pd_id``."""
-    return check_labelled(incidents, offense_codes, district_codes).where(F.col("reason").isNull())
-
-
-def valid_unlabelled(scoring: DataFrame, district_codes: DataFrame) -> DataFrame:
-    """Scoreable rows of the scoring file, one per ``id``."""
-    return check_unlabelled(scoring, district_codes).where(F.col("reason").isNull())
-
-
 def featurize(valid: DataFrame, keep: Sequence[str], parts: Sequence[str] = ("hour", "minute", "year"),
               bounds: dict | None = None, clamp: bool = False) -> DataFrame:
     """Feature table: ``keep`` columns, ``pddis``, scaled ``s0``/``s1`` and date ``parts``.

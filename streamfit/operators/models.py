@@ -31,9 +31,6 @@ from streamfit.operators.naive_bayes import NaiveBayesModel
 # A saved model with more parameter rows than this is not read to the driver.
 MAX_MODEL_ROWS = 100_000
 
-MODEL_STATE_COLUMNS = ("run_id", "model", "version", "layer", "unit", "weights", "bias", "weight")
-
-
 def latest_versions(states: DataFrame) -> DataFrame:
     """Per ``(run_id, model)``: newest version, rows saved at it and the latest save time."""
     newest = states.groupBy("run_id", "model").agg(F.max("version").alias("version"))

@@ -39,15 +39,6 @@ def fit_state(rows: DataFrame, features: Sequence[str] = presets.NB_FEATURES,
     return rows.groupBy(*keys, label).agg(*aggs).withColumnRenamed(label, "label")
 
 
-def add_states(a: DataFrame, b: DataFrame, features: Sequence[str] = presets.NB_FEATURES,
-               keys: Sequence[str] = ()) -> DataFrame:
-    """The state of the union of two training sets."""
-    cols = [*keys, "label", "n_c", *sum_columns(features)]
-    both = a.select(*cols).unionByName(b.select(*cols))
-    return both.groupBy(*keys, "label").agg(
-        F.sum("n_c").alias("n_c"), *[F.sum(s).alias(s) for s in sum_columns(features)])
-
-
 @dataclass
 class NaiveBayesModel:
     """A fitted state small enough to hold on the driver (one entry per class)."""

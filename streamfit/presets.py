@@ -4,26 +4,6 @@ The learners and operators take column names and vocabularies as parameters; thi
 the values the incident data uses so that jobs and tests share one definition.
 """
 
-# Offense categories and their class codes 1..39, in code order. Names must match exactly.
-OFFENSE_CATEGORIES = (
-    "FRAUD", "SUICIDE", "SEX OFFENSES FORCIBLE", "LIQUOR LAWS", "SECONDARY CODES",
-    "FAMILY OFFENSES", "MISSING PERSON", "OTHER OFFENSES", "DRIVING UNDER THE INFLUENCE",
-    "WARRANTS", "ARSON", "SEX OFFENSES NON FORCIBLE", "FORGERY/COUNTERFEITING", "GAMBLING",
-    "BRIBERY", "ASSAULT", "DRUNKENNESS", "EXTORTION", "TREA", "WEAPON LAWS", "LOITERING",
-    "SUSPICIOUS OCC", "ROBBERY", "PROSTITUTION", "EMBEZZLEMENT", "BAD CHECKS",
-    "DISORDERLY CONDUCT", "RUNAWAY", "RECOVERED VEHICLE", "VANDALISM", "DRUG/NARCOTIC",
-    "PORNOGRAPHY/OBSCENE MAT", "TRESPASS", "VEHICLE THEFT", "NON-CRIMINAL", "STOLEN PROPERTY",
-    "LARCENY/THEFT", "KIDNAPPING", "BURGLARY",
-)
-
-# Police districts and their codes 1..10, in code order.
-DISTRICTS = (
-    "MISSION", "BAYVIEW", "CENTRAL", "TARAVAL", "TENDERLOIN",
-    "INGLESIDE", "PARK", "SOUTHERN", "RICHMOND", "NORTHERN",
-)
-
-N_CLASSES = len(OFFENSE_CATEGORIES)
-
 # Feature lists: naive Bayes, SVM and k-means read four features, the network three.
 NB_FEATURES = ("pddis", "s0", "s1", "hour")
 SVM_FEATURES = ("pddis", "s0", "s1", "hour")

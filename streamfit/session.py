@@ -7,27 +7,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "streamfit",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or get a session with the settings the jobs rely on.
-
-    Adaptive execution re-plans joins on small aggregates into broadcasts at run time and
-    coalesces small shuffle partitions; the Spark web UI stays off.
-    """
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    builder = (builder
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
