@@ -3,8 +3,9 @@
 ``drop_repeated_lines`` decides in one pass over range-partitioned, sorted line digests and returns
 compressed bitmaps per document. ``cut_repeated_paragraphs`` also finds passages that begin or end
 inside a line. Every run of ``PASSAGE`` words is named by the smallest hash of the short word groups in
-it, so equal runs get equal names wherever they stand. Only runs whose name occurs more than once
-are compared, each at its own place, which gives the borders of a repeated passage to the word.
+it, so equal runs get equal names wherever they stand. Neighbouring runs with one name make up a unit
+of text, which is compared as a whole. Single runs are compared only between different units, which
+gives the borders of a repeated passage to the word.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,6 +179,23 @@ def _names(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups[at], at
 
 
+def _units(words: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The units with a name in ``shared``: digest, first word and number of runs of each, and the hashes of all their runs.
+
+    A unit that overlaps an equal one before it gets a digest of its own, which also tells how far apart they are.
+    """
+    names, group = _names(words)
+    begins = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.diff(begins, append=len(group))
+    wanted = np.isin(names[begins].view(np.int64), shared)
+    runs = _hash_runs(words, PASSAGE)[np.repeat(wanted, sizes)]
+    at, sizes = begins[wanted], sizes[wanted]
+    digests = _hash_pieces(runs, sizes)
+    _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+    apart = at - at[first][same]
+    return np.where(apart < PASSAGE, _mixed(digests + apart.astype(np.uint64)), digests), at, sizes, runs
+
+
 def _table(owners: dict[str, pd.Series], lists: dict[str, list[np.ndarray]]) -> pd.DataFrame:
     """One row for each entry of ``lists``, with the columns of the row of ``owners`` that it belongs to."""
     sizes = [len(x) for x in next(iter(lists.values()))]
@@ -201,28 +220,42 @@ def repeated_runs(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
     def units(batches):
         for batch in batches:
-            digests, places, lengths = [], [], []
-            for text, shared in zip(batch["text"], batch["names"]):
+            digests, places, lengths, counts, hashes = [], [], [], [], [np.empty(0, np.uint64)]
+            rows = batch.to_pandas()
+            for text, shared in zip(rows["text"], rows["names"]):
                 words, first = _word_hashes(text)
                 sizes = np.diff(first, append=len(words))
                 lines = (sizes >= min_words) & (sizes < PASSAGE)
-                at = first[:0] if shared is None else np.flatnonzero(np.isin(_names(words)[0].view(np.int64), shared))
-                digests.append(np.r_[_hash_pieces(words, sizes)[lines], _hash_runs(words, PASSAGE)[at]])
+                digest, at, n, runs = _units(words, () if shared is None else shared)
+                digests.append(np.r_[_hash_pieces(words, sizes)[lines], digest])
                 places.append(np.r_[first[lines], at])
-                lengths.append(np.r_[sizes[lines], np.full(len(at), PASSAGE)])
-            yield _table({c: batch[c] for c in ("doc_id", "version")}, {"digest": digests, "at": places, "n": lengths})
+                lengths.append(np.r_[sizes[lines], n + PASSAGE - 1])
+                counts.append(np.r_[np.zeros(lines.sum(), np.int64), n])
+                hashes.append(runs)
+            table = _table({c: rows[c] for c in ("doc_id", "version")}, {"digest": digests, "at": places, "n": lengths})
+            ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+            runs = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(table[c].to_numpy(np.int64)) for c in ("digest", "doc_id", "version", "at", "n")), runs],
+                ["digest", "doc_id", "version", "at", "n", "runs"])
     texts = _texts(docs).where("doc_id is not null").withColumn("key", F.xxhash64("doc_id", "version"))
     named = staged(texts.select("key", "text").mapInPandas(names, "name long, key long, n int"), "passage-names")
     often = named.groupBy("name").agg(F.sum("n").alias("total")).where("total > 1").select("name")
     shared = named.join(often, "name").groupBy("key").agg(F.collect_set("name").alias("names"))
-    found = staged(texts.join(shared, "key", "left").select("doc_id", "version", "text", "names").mapInPandas(
-        units, "digest long, doc_id long, version long, at int, n int"), "passages")
+    found = staged(texts.join(shared, "key", "left").select("doc_id", "version", "text", "names").mapInArrow(
+        units, "digest long, doc_id long, version long, at long, n long, runs array<long>"), "passages")
     place = F.struct("doc_id", "version", "at")
-    firsts = found.groupBy("digest", "n").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    firsts = staged(found.groupBy("digest", "n").agg(F.min(place).alias("first"), F.count("*").alias("times"),
+                                                     F.any_value("runs").alias("runs")), "first-passages")
+    again = found.drop("runs").join(firsts.where("times > 1").select("digest", "n", "first"), ["digest", "n"]).where(place != F.col("first"))
+    single = firsts.select("first.*", F.posexplode("runs").alias("i", "run")).select(
+        "doc_id", "version", (F.col("at") + F.col("i")).alias("at"), "run")
+    earliest = single.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version")) & (
-        F.col("at") < F.col("first.at") + F.col("n"))
-    return found.join(firsts, ["digest", "n"]).where(~overlaps).select(
-        "doc_id", "version", "at", "n", F.col("first.doc_id").alias("first_doc_id"))
+        F.col("at") < F.col("first.at") + PASSAGE)
+    inside = single.join(earliest, "run").where(~overlaps).withColumn("n", F.lit(PASSAGE).cast("long"))
+    columns = ["doc_id", "version", "at", "n", F.col("first.doc_id").alias("first_doc_id")]
+    return again.select(*columns).unionByName(inside.select(*columns))
 
 
 def _spans(text: str, at: np.ndarray, n: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, int]]:
