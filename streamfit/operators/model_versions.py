@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,15 +70,20 @@ def stack_versions(saved: dict[tuple[str, str, int], list]) -> Versions:
             linear.append((i, list(zip(m.labels, m.bias, m.weights))))
         else:
             linear.append((i, models.naive_bayes_from_rows(rows).log_parameters()))
-    labels = np.array(sorted({c for _, classes in linear for c, _, _ in classes}), np.int64)
-    weights = np.zeros((len(linear), len(labels), len(presets.NB_FEATURES)))
-    bias = np.full((len(linear), len(labels)), -np.inf)
-    for v, (_, classes) in enumerate(linear):
+    return Versions(keys, np.array([i for i, _ in linear], np.int64), *stack_linear([c for _, c in linear], len(presets.NB_FEATURES)),
+                    networks, [presets.NB_FEATURES.index(f) for f in presets.MLP_FEATURES], BLOCK_SCORES)
+
+
+def stack_linear(models_classes: list[list[tuple]], n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, weights and biases, as ``Versions`` holds them, of models given as lists of (class, bias, weights)."""
+    labels = np.array(sorted({c for classes in models_classes for c, _, _ in classes}), np.int64)
+    weights = np.zeros((len(models_classes), len(labels), n_features))
+    bias = np.full((len(models_classes), len(labels)), -np.inf)
+    for v, classes in enumerate(models_classes):
         for label, b, w in classes:
             c = np.searchsorted(labels, label)
             bias[v, c], weights[v, c] = b, w
-    return Versions(keys, np.array([i for i, _ in linear], np.int64), labels, weights, bias, networks,
-                    [presets.NB_FEATURES.index(f) for f in presets.MLP_FEATURES], BLOCK_SCORES)
+    return labels, weights, bias
 
 
 def load_versions(states: DataFrame) -> Versions:
@@ -92,9 +98,9 @@ def load_versions(states: DataFrame) -> Versions:
     return stack_versions(saved)
 
 
-def count_correct(features: DataFrame, versions: Versions) -> DataFrame:
-    """``run_id, model, version, n, n_correct`` for every version over the rows of ``features``."""
-    columns = list(presets.NB_FEATURES)
+def count_hits(features: DataFrame, versions: Versions, columns: Sequence[str] = presets.NB_FEATURES) -> DataFrame:
+    """``i, n, n_correct`` for the ``i``-th key of ``versions``, whose weights follow ``columns``; no row for an empty table."""
+    columns = list(columns)
 
     def count(batches):
         n, correct = 0, np.zeros(len(versions.keys), np.int64)
@@ -102,8 +108,13 @@ def count_correct(features: DataFrame, versions: Versions) -> DataFrame:
             n += len(batch)
             correct += versions.correct(batch[columns].to_numpy(float), batch["label"].to_numpy())
         yield pd.DataFrame({"i": np.arange(len(correct)), "n": n, "n_correct": correct})
-    found = (features.select(*presets.NB_FEATURES, "label").mapInPandas(count, "i int, n long, n_correct long")
-             .groupBy("i").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct")))
+    return (features.select(*columns, "label").mapInPandas(count, "i int, n long, n_correct long")
+            .groupBy("i").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct")))
+
+
+def count_correct(features: DataFrame, versions: Versions) -> DataFrame:
+    """``run_id, model, version, n, n_correct`` for every version over the rows of ``features``."""
+    found = count_hits(features, versions)
     names = features.sparkSession.createDataFrame([(i, *key) for i, key in enumerate(versions.keys)],
                                                   "i int, run_id string, model string, version long")
     return names.join(found, "i", "left").select("run_id", "model", "version", F.coalesce("n", F.lit(0)).alias("n"),

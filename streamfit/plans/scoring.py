@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfit.functions import vocab
-from streamfit.operators import incidents, models
+from streamfit.operators import incidents, models, probabilities
 from streamfit.operators.row_index import dense_index
 from streamfit.plans import labelled
 from streamfit.session import new_run_dir
@@ -158,9 +158,8 @@ def _states(spark, data_dir):
     return read_table(spark, data_dir, "model_states")
 
 
-def saved_models(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN) -> dict:
-    """The newest saved naive Bayes, SVM, network and k-means models of ``run_id``."""
-    states = _states(spark, data_dir)
+def newest_models(states: DataFrame, run_id: str) -> dict:
+    """The newest naive Bayes, SVM, network and k-means models of ``run_id`` in a table of saved models."""
     return {
         "nb": models.naive_bayes_from_rows(models.chosen_rows(states, run_id, "nb")),
         "svm": models.LinearModel.from_rows(models.chosen_rows(states, run_id, "svm")),
@@ -218,13 +217,18 @@ def cluster_map(spark: SparkSession, data_dir: str, cells: int = CELLS) -> DataF
     return binned.groupBy("cell_x", "cell_y", "cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
-def score_all(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, feats: DataFrame | None = None) -> DataFrame:
-    """Every scoreable row with features, the three predicted class names and the cluster."""
-    ms = saved_models(spark, data_dir, run_id)
+def score_all(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, feats: DataFrame | None = None,
+              chosen: dict | None = None) -> DataFrame:
+    """Every scoreable row with features, the three predicted class names and the cluster.
+
+    ``chosen`` takes the place of the saved models of ``run_id``; a model that is None there predicts NULL.
+    """
+    ms = newest_models(_states(spark, data_dir), run_id) if chosen is None else chosen
     feats = scoring_features(spark, data_dir) if feats is None else feats
-    scored = feats.select("id", "pddis", "s0", "s1", "hour",
-                          ms["mlp"].predict().alias("mlp_code"), ms["svm"].predict().alias("sgd_code"),
-                          ms["nb"].predict().alias("mnb_code"), ms["kmeans"].assign().alias("cluster"))
+    codes = {name: ms[m].predict() if ms[m] else F.lit(None).cast("int") for m, name in (("mlp", "mlp"), ("svm", "sgd"), ("nb", "mnb"))}
+    cluster = ms["kmeans"].assign() if ms["kmeans"] else F.lit(None).cast("int")
+    scored = feats.select("id", "pddis", "s0", "s1", "hour", *[c.alias(f"{name}_code") for name, c in codes.items()],
+                          cluster.alias("cluster"))
     pairs = vocab.load_pairs(read_table(spark, data_dir, "offense_codes"))
     names = vocab.code_to_name(pairs)
     return scored.select("id", "pddis", "s0", "s1", "hour",
@@ -238,8 +242,8 @@ PREDICTION_SCHEMA = ("id BIGINT, pddis INT, s0 DOUBLE, s1 DOUBLE, hour INT, mlp_
 CLUSTER_SCHEMA = "id BIGINT, cluster INT"
 
 
-def write_scores(spark: SparkSession, data_dir: str, checked: DataFrame, job: str) -> DataFrame:
-    """Score ``checked`` rows with the saved models of the default run and write the outputs.
+def write_scores(spark: SparkSession, data_dir: str, checked: DataFrame, job: str, chosen: dict | None = None) -> DataFrame:
+    """Score ``checked`` rows with the ``chosen`` models, by default the saved ones of the default run, and write the outputs.
 
     Rejected rows with their reason, and predictions and clusters (both as tab-separated text with a header) go below a new
     run folder. The scored rows are written once; both texts and the result are read from there.
@@ -247,7 +251,7 @@ def write_scores(spark: SparkSession, data_dir: str, checked: DataFrame, job: st
     out = new_run_dir(spark, job)
     checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
     feats = incidents.featurize_unlabelled(checked.where(F.col("reason").isNull()))
-    scored = score_all(spark, data_dir, feats=feats)
+    scored = score_all(spark, data_dir, feats=feats, chosen=chosen)
     scored.write.parquet(f"{out}/scored")
     scored = spark.read.schema(scored.schema).parquet(f"{out}/scored")
     tsv.write(scored.select(*PREDICTION_COLUMNS), f"{out}/predictions")
@@ -271,6 +275,16 @@ def score_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     return write_scores(spark, data_dir, checked.withColumn("reason", reason).drop("problem"), "csv_score")
 
 
+def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scoreable row, the probability of each offense class by the saved naive Bayes model and the network.
+
+    Both lists follow the class codes in ascending order. ``mnb`` is NULL when the model has seen no rows.
+    """
+    ms = newest_models(_states(spark, data_dir), DEFAULT_RUN)
+    codes = sorted(c for c, _ in vocab.load_pairs(read_table(spark, data_dir, "offense_codes")))
+    return probabilities.add(scoring_features(spark, data_dir), ms["nb"], ms["mlp"], codes).select("id", "mnb", "mlp")
+
+
 def write_prediction_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the predictions as tab-separated text with a header and read them back."""
     out = new_run_dir(spark, "prediction_tsv")
