@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamfit.operators import kmeans, models, naive_bayes, sgd
+from streamfit.operators import kmeans, models, naive_bayes, network_search, sgd
 from streamfit.plans import labelled, training
 
 
@@ -78,6 +78,46 @@ def test_svm_update_beats_floor(spark, small_dir):
     assert acc >= 0.9 * top / n
 
 
-def test_search_marks_one_best(spark, small_dir):
+def test_search_covers_every_setting_and_marks_the_best(spark, small_dir):
     rows = training.mlp_hyperparameter_search(spark, small_dir).collect()
-    assert len(rows) == 8 and sum(r["best"] for r in rows) == 1
+    for column, n in (("hidden_layer_sizes", 2), ("activation", 2), ("solver", 2), ("alpha", 2), ("learning_rate", 2)):
+        assert len({r[column] for r in rows}) == n
+    assert len({tuple(r)[:5] for r in rows}) == len(rows) == 32
+    assert [r.mean_accuracy for r in rows if r.best] == [max(r.mean_accuracy for r in rows)]
+
+
+@pytest.mark.parametrize("layers", [(4,), (3, 5, 2)])
+@pytest.mark.parametrize("activation", ["tanh", "relu"])
+def test_gradients_of_searched_networks(layers, activation):
+    rng = np.random.default_rng(3)
+    x, y, setting = rng.normal(size=(9, 3)), rng.integers(0, 4, 9), network_search.Setting(layers, activation, "sgd", 0.3, "constant")
+    params = network_search.initial([3, *layers, 4])
+    grads = network_search.gradients(params, x, y, setting)[1]
+    for p, g in zip(params, grads):
+        at = tuple(rng.integers(0, n) for n in p.shape)
+        sides = []
+        for shift in (1e-6, -2e-6):
+            p[at] += shift
+            sides.append(network_search.gradients(params, x, y, setting)[0])
+        p[at] += 1e-6
+        assert np.isclose((sides[0] - sides[1]) / 2e-6, g[at], rtol=1e-4, atol=1e-8)
+
+
+def test_search_equals_training_shard_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(network_search, "ROWS_PER_SHARD", 150)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 2))
+    y = np.where(x[:, 0] > 0, 7, 2)
+    rows = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, y))], "k long, a double, b double, label int")
+    settings = [network_search.Setting((6,), "tanh", solver, 0.0001, "adaptive") for solver in ("adam", "sgd")]
+    got = network_search.search(rows, "k", ("a", "b"), [2, 7], settings, folds=3)
+    deal = lambda salt, n: np.array([r[0] for r in rows.select(F.pmod(F.xxhash64(F.lit(salt), "k"), F.lit(n)), "k").orderBy("k").collect()])
+    shard, fold = deal("shard", 4), deal("fold", 3)
+    for setting in settings:
+        for k in range(3):
+            parts = [(shard == s) & (fold != k) for s in range(4)]
+            nets = [network_search.train(x[p], (y[p] == 7).astype(int), setting, 2) for p in parts]
+            mean = [sum(n[i] * p.sum() for n, p in zip(nets, parts)) / sum(p.sum() for p in parts) for i in range(4)]
+            right = network_search.forward(mean, x[fold == k], "tanh")[-1].argmax(axis=1) == (y[fold == k] == 7)
+            assert np.isclose(got[setting][k], right.mean())
+    assert network_search.search(rows.limit(0), "k", ("a", "b"), [2, 7], settings) == {s: [] for s in settings}
