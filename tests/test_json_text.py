@@ -47,6 +47,18 @@ def test_status_and_values_as_written(spark):
         (0, 1, 6, {"a": "2", "b": "1e3", "c": None, "d": "A x", "e": "[1, 2]", "f": "true"}), (1, None, 0, {})]
 
 
+def test_repeated_and_unsorted_keys_of_plain_records(spark):
+    text = '{"1":{"b":"x","a":-0.50,"b":null},"1":{"a":1E2}}'
+    rows = envelopes.explode_records(frames(spark, [text])).orderBy("pos").collect()
+    assert [(r.row_id, r.fields) for r in rows] == [(1, {"b": None, "a": "-0.50"}), (1, {"a": "1E2"})]
+
+
+def test_long_lines_reach_python_in_small_groups(spark):
+    """Arrow batches hold thousands of rows, so with them a task's memory would grow with the length of its lines."""
+    plan = frames(spark, ["{}"])._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 @pytest.fixture(scope="module")
 def data_dir(spark, small_dir):
     path = new_run_dir(spark, "rejects")
