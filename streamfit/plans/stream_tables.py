@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamfit import presets
 from streamfit.functions import scaling
 from streamfit.operators import batches, envelopes, metrics, naive_bayes, seeds
+from streamfit.llm.common import staged
 from streamfit.plans import labelled
 from streamfit.session import materialize, new_run_dir
 from streamfit.sinks import tables
@@ -38,14 +39,19 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.valid_records(decoded(spark, data_dir)[1])
 
 
-def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch features of the valid records with their hold-out flag.
+def record_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-batch features of the valid records.
 
-    The table is written once to the checkpoint folder: the replay reads it for training sums,
-    batch ids and hold-out scoring, and a written feature table is much smaller than re-decoding
-    the received JSON for each of those reads.
+    What they need of the records is written once to the shared folder: the bounds of the batches and every later step read
+    it from there, which costs far less than decoding the received JSON for each of those reads.
     """
-    return materialize(batches.with_holdout(batches.batch_features(records(spark, data_dir))))
+    decoded_once = records(spark, data_dir).select(*batches.KEY_COLUMNS, "dates", "x", "y", "pddis", "label")
+    return batches.batch_features(staged(decoded_once, "records"))
+
+
+def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-batch features of the valid records with their hold-out flag."""
+    return batches.with_holdout(record_features(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -140,7 +146,7 @@ def preview_feature_batch(spark: SparkSession, data_dir: str, n: int = 20) -> Da
     The rank filter lets Spark keep only ``n`` rows per batch and partition before the shuffle,
     so a large batch does not move whole into one task.
     """
-    feats = batches.batch_features(records(spark, data_dir))
+    feats = record_features(spark, data_dir)
     w = Window.partitionBy("batch_id").orderBy("row_id", "line_id", "frame_no", "pos")
     top = feats.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n).drop("rn")
     return top.select("batch_id", "row_id", "line_id", "frame_no", "pos", "pddis", "s0", "s1",
@@ -196,14 +202,14 @@ def seed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's feature rows followed by all seed rows, repeats kept."""
-    feats = batches.batch_features(records(spark, data_dir))
+    feats = record_features(spark, data_dir)
     out = seeds.union_seed_rows(feats.drop("line_id", "frame_no", "pos"), seed_table(spark, data_dir), feats)
     return out.select("batch_id", "row_id", "is_seed", *batches.FEATURE_COLUMNS)
 
 
 def stream_train_naive_bayes_with_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming naive Bayes with the seed rows added to every batch before the split."""
-    feats = batches.batch_features(records(spark, data_dir))
+    feats = record_features(spark, data_dir)
     rows = seeds.union_seed_rows(feats.drop("line_id", "frame_no", "pos"), seed_table(spark, data_dir), feats)
     split = batches.with_holdout(rows)
     _, scored = batches.naive_bayes_replay(split)

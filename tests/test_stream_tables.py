@@ -60,3 +60,9 @@ def test_centroids_absorb_every_training_record(spark, small_dir, batches):
     for b in sorted(b for b, rs in batches.items() if rs):
         learned += held[b, False]
         assert weight[b] == pytest.approx(learned)
+
+
+def test_seeded_rows_start_from_records_decoded_once(spark, small_dir):
+    """Without staged records every use of a batch's rows, bounds or ids would decode the received lines again."""
+    plan = stream_tables.union_seed_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan
