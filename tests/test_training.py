@@ -121,3 +121,18 @@ def test_search_equals_training_shard_by_shard(spark, monkeypatch):
             right = network_search.forward(mean, x[fold == k], "tanh")[-1].argmax(axis=1) == (y[fold == k] == 7)
             assert np.isclose(got[setting][k], right.mean())
     assert network_search.search(rows.limit(0), "k", ("a", "b"), [2, 7], settings) == {s: [] for s in settings}
+
+
+def test_small_shards_share_tasks_and_average_by_rows(spark):
+    rows = spark.range(3000).selectExpr("id", "cast(id % 7 as double) a", "cast(id % 3 as int) y").repartition(5)
+
+    def step(start, x, y):
+        return start + [len(x), x.sum()]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "170")
+    try:
+        got, n = sgd.sharded_pass(rows, ["a"], "y", ["id"], np.zeros(2), step, 3000, 25)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    shard = F.pmod(F.xxhash64(F.lit(20), "id"), F.lit(120))
+    sizes = rows.groupBy(shard).agg(F.count("*").alias("n"), F.sum("a").alias("a")).collect()
+    assert n == 3000 and np.allclose(got, [sum(r.n * r.n for r in sizes) / n, sum(r.n * r.a for r in sizes) / n])
