@@ -123,6 +123,25 @@ def test_search_equals_training_shard_by_shard(spark, monkeypatch):
     assert network_search.search(rows.limit(0), "k", ("a", "b"), [2, 7], settings) == {s: [] for s in settings}
 
 
+def test_search_learns_each_row_once_when_shards_are_many(spark, monkeypatch):
+    monkeypatch.setattr(network_search, "ROWS_PER_SHARD", 70)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 2))
+    y = np.where(x[:, 0] > 0, 7, 2)
+    rows = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, y))], "k long, a double, b double, label int")
+    setting = network_search.Setting((6,), "tanh", "adam", 0.0001, "constant")
+    got = network_search.search(rows, "k", ("a", "b"), [2, 7], [setting], folds=3)[setting]
+    deal = lambda salt, n: np.array([r[0] for r in rows.select(F.pmod(F.xxhash64(F.lit(salt), "k"), F.lit(n)), "k").orderBy("k").collect()])
+    shard, fold = deal("shard", 3), deal("fold", 3)
+    parts = {(f, s): (fold == f) & (shard == s) for f in range(3) for s in range(3)}
+    nets = {at: network_search.train(x[p], (y[p] == 7).astype(int), setting, 2) for at, p in parts.items()}
+    for k in range(3):
+        others = [at for at in parts if at[0] != k]
+        mean = [sum(nets[at][i] * parts[at].sum() for at in others) / (fold != k).sum() for i in range(4)]
+        right = network_search.forward(mean, x[fold == k], "tanh")[-1].argmax(axis=1) == (y[fold == k] == 7)
+        assert np.isclose(got[k], right.mean())
+
+
 def test_small_shards_share_tasks_and_average_by_rows(spark):
     rows = spark.range(3000).selectExpr("id", "cast(id % 7 as double) a", "cast(id % 3 as int) y").repartition(5)
 
