@@ -14,6 +14,7 @@ from streamfit.operators import envelopes
 from streamfit.plans import stream_tables as S
 from streamfit.plans import streaming_jobs as J
 from streamfit.presets import FRAME_SEPARATOR
+from streamfit.sinks.model_store import ModelStore
 from tests.conftest import assert_same_rows
 
 
@@ -152,3 +153,18 @@ def test_naive_bayes_state_is_additive(spark, small_dir):
         mine = [s for s in split if s["label"] == r["label"]]
         assert r["n_c"] == len(mine)
         assert np.isclose(r["sum_s0"], sum(s["s0"] for s in mine))
+
+
+def test_batches_learned_in_turn_are_committed_together(spark, small_dir, monkeypatch):
+    commits, commit = [], ModelStore.commit
+    monkeypatch.setattr(ModelStore, "commit", lambda self, rows, epoch, ids: commits.append(ids) or commit(self, rows, epoch, ids))
+    drift = J.model_drift_by_batch(spark, small_dir).where("model = 'mnb'").select("batch_id", "n_val", "n_after", "accuracy_after").collect()
+    assert_same_rows(drift, S.naive_bayes_stream_accuracy(spark, small_dir).collect(), 1)
+    assert commits == [sorted(r.batch_id for r in drift)]
+
+
+def test_restart_does_not_decode_again(spark, small_dir, monkeypatch):
+    calls, decode = [], envelopes.decode_lines
+    monkeypatch.setattr(envelopes, "decode_lines", lambda *args: calls.append(1) or decode(*args))
+    J.restart_stream_training(spark, small_dir, stop_after=2)
+    assert len(calls) == 1
