@@ -64,3 +64,17 @@ def test_near_copies_are_grouped(spark):
     assert all(copy // 10 == doc_id // 10 for doc_id, copy in got.items() if doc_id < 1000)
     assert [got[1000 + i] for i in range(7)] == [1000, 1000, 1000, 1003, 1003, 1005, 1006]
     assert near_copies(prints.limit(0)).count() == 0
+
+
+def test_no_link_between_near_copies_is_missed(spark):
+    """Made-up fingerprints that differ from another one in as many samples as near copies may, or in one more."""
+    rng, rows = random.Random(4), []
+    for pair in range(400):
+        length = int(2 ** rng.uniform(3, 14))
+        samples = rng.choices("0123456789abcdef", k=min(length, edit_prints.SAMPLES))
+        rows.append((2 * pair, f"{length:x}:" + "".join(samples)))
+        for at in rng.sample(range(len(samples)), len(samples) // 5 + pair % 2):
+            samples[at] = "0123456789abcdef"[int(samples[at], 16) - 1]
+        rows.append((2 * pair + 1, f"{length:x}:" + "".join(samples)))
+    got = {r.doc_id: r.copy_of for r in near_copies(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()}
+    assert got == {doc_id: doc_id - (doc_id % 4 == 1) for doc_id, _ in rows}
